@@ -35,13 +35,8 @@ class DailyEdgeMerge:
         return f"{self.root}/deltas/day={day}"
 
     def merged_days(self) -> set[str]:
-        try:
-            done = self.spark.read.parquet(f"{self.root}/progress/done-*").select("meta").collect()
-        except Exception:
-            return set()
-        import json
-
-        return {json.loads(r["meta"])["day"] for r in done}
+        """Labels of the day batches already merged, read from their markers."""
+        return {self.marks.meta(t)["day"] for t in self.marks.passes()}
 
     def merge_day(self, batch: DataFrame, day: str, t: int) -> None:
         """Collapse one day's rows and store them as that day's delta."""

@@ -43,7 +43,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_tsv(df: DataFrame, path: str, partition_key: str | None = None,
-              order: list[str] | None = None) -> None:
+              order: list[str] | None = None, drop: list[str] | None = None) -> None:
     """Write tab-separated lines without a header.
 
     With ``partition_key`` the rows of one key land together in one file,
@@ -54,4 +54,6 @@ def write_tsv(df: DataFrame, path: str, partition_key: str | None = None,
         out = out.repartition(partition_key)
     if order:
         out = out.sortWithinPartitions(*order)
+    if drop:
+        out = out.drop(*drop)
     out.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)

@@ -369,3 +369,41 @@ def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("score").alias("total_score"),
         F.min_by("node_id", F.struct(-F.col("score"), F.col("node_id"))).alias("best_node_id"),
     )
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_nodes(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of the pages seen as src or non-null dst (0.5% standard error)."""
+    log = tables.links(spark, folder)
+    ids = log.select(F.col("src").alias("node_id")).unionAll(
+        log.where(F.col("dst").isNotNull()).select(F.col("dst").alias("node_id"))
+    )
+    return ids.agg(F.approx_count_distinct("node_id", rsd).cast("double").alias("distinct_nodes"))
+
+
+def approx_out_degree_quantiles(spark: SparkSession, folder: str,
+                                quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of distinct out-degree over source pages (rank error 1/accuracy)."""
+    log = tables.links(spark, folder)
+    degrees = log.groupBy("src").agg(F.count_distinct("dst").alias("out_degree"))
+    qs = list(quantiles)
+    values = degrees.agg(F.percentile_approx("out_degree", qs, accuracy).alias("v"))
+    return values.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("d"))).alias("z")
+    ).select(F.col("z.q").alias("q"), F.col("z.d").cast("long").alias("out_degree"))
+
+
+def approx_heavy_linked_pages(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
+    """Pages that are the target of at least ``threshold`` of all link rows, with their share.
+
+    The per-target counts run as a partial aggregate before the shuffle, so a
+    portal holding a tenth of the rows costs one row per task; the shares
+    are exact.
+    """
+    log = tables.links(spark, folder).where(F.col("dst").isNotNull())
+    counts = log.groupBy(F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("rows"))
+    total = log.agg(F.count(F.lit(1)).alias("total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "node_id", (F.col("rows") / F.col("total")).alias("share")
+    ).where(F.col("share") >= threshold)

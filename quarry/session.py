@@ -64,9 +64,30 @@ def input_identity(df: DataFrame) -> str:
     return fingerprint(files, df.semanticHash())
 
 
+_CODE_ID: list[str] = []
+
+
+def code_identity() -> str:
+    """Hash of the library's source files.
+
+    Saved passes, stream checkpoints and side tables live under a folder
+    named by it, so a job resumes only state written by the same code.
+    """
+    if not _CODE_ID:
+        import pathlib
+
+        root = pathlib.Path(__file__).parent
+        h = hashlib.sha1()
+        for f in sorted(root.rglob("*.py")):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+        _CODE_ID.append(h.hexdigest()[:12])
+    return _CODE_ID[0]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's state and side tables under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "quarry", *parts])
+    return "/".join([checkpoint_root(spark), "quarry", code_identity(), *parts])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -402,8 +402,9 @@ def approx_heavy_linked_pages(spark: SparkSession, folder: str, threshold: float
     are exact.
     """
     log = tables.links(spark, folder).where(F.col("dst").isNotNull())
+    total = log.count()
+    if total == 0:
+        return spark.createDataFrame([], "node_id long, share double")
     counts = log.groupBy(F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("rows"))
-    total = log.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "node_id", (F.col("rows") / F.col("total")).alias("share")
-    ).where(F.col("share") >= threshold)
+    shares = counts.select("node_id", (F.col("rows") / F.lit(float(total))).alias("share"))
+    return shares.where(F.col("share") >= threshold)

@@ -206,3 +206,39 @@ def test_sketches_are_within_bounds(spark, sf, duck):
         lo = np.searchsorted(degrees, row.out_degree, "left") / len(degrees)
         hi = np.searchsorted(degrees, row.out_degree, "right") / len(degrees)
         assert lo - 0.01 <= row.q <= hi + 0.01
+
+
+def test_sparse_matrix_operators_match_dense(spark):
+    from quarry.operators import matrix as M
+
+    rng = np.random.default_rng(2)
+    a = (rng.random((6, 5)) < 0.5) * rng.integers(1, 4, (6, 5))
+    b = (rng.random((5, 4)) < 0.5) * rng.integers(1, 4, (5, 4))
+
+    def entries(x):
+        i, j = np.nonzero(x)
+        return spark.createDataFrame([(int(p), int(q), float(x[p, q])) for p, q in zip(i, j)],
+                                     "i long, j long, value double")
+
+    def dense(df, shape):
+        out = np.zeros(shape)
+        for r in df.collect():
+            out[r.i, r.j] = r.value
+        return out
+
+    np.testing.assert_allclose(dense(M.matmul(entries(a), entries(b)), (6, 4)), a @ b)
+    np.testing.assert_allclose(dense(M.transpose(entries(a)), (5, 6)), a.T)
+    rows = M.marginals(entries(a), "i")
+    cols = M.marginals(entries(a), "j")
+    norm = dense(M.degree_normalize(entries(a), rows, cols), (6, 5))
+    p, q = a.sum(1), a.sum(0)
+    with np.errstate(all="ignore"):
+        exp = np.where(np.outer(p, q) > 0, a / np.sqrt(np.outer(p, q)), 0.0)
+    np.testing.assert_allclose(norm, exp)
+    x = spark.createDataFrame([(j, float(j + 1)) for j in range(5)], "id long, score double")
+    y = {r.id: r.score for r in M.matvec(entries(a), x).collect()}
+    full = a @ np.arange(1, 6)
+    assert all(y.get(i, 0.0) == pytest.approx(full[i]) for i in range(6))
+    ids = spark.createDataFrame([(i,) for i in range(8)], "id long")
+    filled = {r.id: r.score for r in M.fill_scores(M.max_normalize(M.matvec(entries(a), x)), ids).collect()}
+    assert len(filled) == 8 and max(filled.values()) == pytest.approx(1.0)

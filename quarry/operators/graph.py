@@ -96,7 +96,7 @@ def matvec(entries: DataFrame, scores: DataFrame) -> DataFrame:
 
 @dataclass
 class EdgeLayout:
-    """Edges cached and partitioned on ``(key, salt)`` for repeated joins.
+    """Edges cached and partitioned on ``key`` (and ``salt``) for repeated joins.
 
     ``splits`` maps each hot key to its number of salts.  It holds fewer
     entries than there are partitions, so it travels to tasks as a literal.
@@ -117,10 +117,15 @@ class EdgeLayout:
             pairs += [F.lit(k), F.lit(v)]
         return F.coalesce(F.element_at(F.create_map(*pairs), key_col), F.lit(1))
 
+    @property
+    def join_keys(self) -> list[str]:
+        """Columns to join a spread score vector on: the key, and the salt if any."""
+        return [self.key, "salt"] if self.splits else [self.key]
+
     def spread(self, scores: DataFrame, value_cols: list[str]) -> DataFrame:
         """Copy each score row keyed by ``key`` to every salt of its key."""
         if not self.splits:
-            return scores.select(self.key, F.lit(0).alias("salt"), *value_cols)
+            return scores.select(self.key, *value_cols)
         parts = self.parts_of(F.col(self.key))
         return scores.select(
             self.key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("salt"), *value_cols
@@ -152,16 +157,24 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
     splits = {r[key]: int(math.ceil(r["rows"] / cap)) for r in hot}
     layout = EdgeLayout(None, splits, key, other, partitions, n_edges)
     parts = layout.parts_of(F.col(key)).cast("long")
-    laid = (
-        edges.select(
-            key,
-            other,
-            *extra,
-            (F.pmod(F.xxhash64(F.col(other)), parts).cast("int") if splits else F.lit(0)).alias("salt"),
-        )
-        .repartition(partitions, key, "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    laid.count()
+    # Keep the cached layout's hash partitioning visible to later plans, so a
+    # pass shuffles only the score vector, never the cached edges.
+    fixed = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(fixed, None)
+    spark.conf.set(fixed, "false")
+    try:
+        if splits:
+            salted = edges.select(
+                key, other, *extra, F.pmod(F.xxhash64(F.col(other)), parts).cast("int").alias("salt")
+            ).repartition(partitions, key, "salt")
+        else:
+            salted = edges.select(key, other, *extra).repartition(partitions, key)
+        laid = salted.persist(StorageLevel.MEMORY_AND_DISK)
+        laid.count()
+    finally:
+        if before is None:
+            spark.conf.unset(fixed)
+        else:
+            spark.conf.set(fixed, before)
     layout.edges = laid
     return layout

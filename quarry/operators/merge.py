@@ -92,7 +92,9 @@ class DailyEdgeMerge:
                 F.max("crawled_at").alias("last_crawled_at"),
                 F.count_distinct("crawled_at").alias("crawls"),
             )
-            .repartition("day")
+            # Contiguous (day, src) ranges per task: a day spreads over many
+            # tasks and each task writes only a few day folders.
+            .repartitionByRange("day", "src")
             .write.mode("overwrite").partitionBy("day").parquet(self.staging)
         )
 

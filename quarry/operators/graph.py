@@ -147,14 +147,19 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
     """
     spark = edges.sparkSession
     extra = extra or []
-    counts = edges.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    # The input is read once: the key counts and the layout both come from
+    # this copy, which is released once the layout is built.
+    base = edges.select(key, other, *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
     stats = counts.agg(F.sum("rows").alias("n")).first()
     n_edges = int(stats["n"] or 0)
     if partitions is None:
         partitions = max(shuffle_partitions(spark), math.ceil(n_edges / ROWS_PER_PARTITION))
     cap = max(1, math.ceil(n_edges / partitions))
     hot = counts.where(F.col("rows") > cap).collect()
+    counts.unpersist()
     splits = {r[key]: int(math.ceil(r["rows"] / cap)) for r in hot}
+    edges = base
     layout = EdgeLayout(None, splits, key, other, partitions, n_edges)
     parts = layout.parts_of(F.col(key)).cast("long")
     # Keep the cached layout's hash partitioning visible to later plans, so a
@@ -171,6 +176,7 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
             salted = edges.select(key, other, *extra).repartition(partitions, key)
         laid = salted.persist(StorageLevel.MEMORY_AND_DISK)
         laid.count()
+        base.unpersist()
     finally:
         if before is None:
             spark.conf.unset(fixed)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import cluster, graph, linkrank
+from quarry.operators import cluster, linkrank
 from quarry.operators import factorize as mf
 from quarry.operators import recommend as cf
 from quarry.operators.cluster import Run

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import normalized_address, url_host
 from quarry.operators import graph, linkrank
-from quarry.operators.ranking import extremes, format_lines, global_rank
+from quarry.operators.ranking import extremes, global_rank
 from quarry.operators.state import PassStore
 from quarry.session import fingerprint, input_identity, work_dir
 from quarry.sources import tables

@@ -19,7 +19,7 @@ from quarry.operators import cluster, linkrank
 from quarry.operators import factorize as mf
 from quarry.operators import recommend as cf
 from quarry.operators.cluster import Run
-from quarry.operators.ranking import extremes
+from quarry.operators.ranking import extremes, extremes_report
 from quarry.operators.state import PassStore
 from quarry.session import fingerprint, input_identity, work_dir
 from quarry.sources import tables
@@ -113,11 +113,7 @@ def pagerank_from_text_edges(spark: SparkSession, folder: str, prefix: str = "gr
     edges = write_parsed(parsed, f"{out}/edges", f"{out}/quarantine").select("src", "dst").distinct()
     scores = linkrank.pagerank_sources(edges, BETA, PASSES, _state(spark, "text_pagerank", edges, BETA, PASSES))
     ext = write_table(extremes(scores, 5), f"{out}/extremes")
-    lines_out = ext.select(
-        F.format_string("%s: %d = %s", F.upper("side"), F.col("node_id"), F.col("score").cast("string")).alias("value"),
-        "side", "position",
-    ).orderBy(F.col("side").desc(), "position")
-    write_lines(lines_out.select("value"), f"{out}/report")
+    write_lines(extremes_report(ext), f"{out}/report")
     return ext
 
 

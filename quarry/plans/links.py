@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import normalized_address, url_host
 from quarry.operators import graph, linkrank
-from quarry.operators.ranking import extremes, global_rank
+from quarry.operators.ranking import extremes, extremes_report, global_rank
 from quarry.operators.state import PassStore
 from quarry.session import fingerprint, input_identity, work_dir
 from quarry.sources import tables
@@ -234,20 +234,11 @@ def hits_scores(spark: SparkSession, folder: str) -> DataFrame:
     return linkrank.hits(edges, nodes, PASSES, store)
 
 
-def _report_lines(ext: DataFrame, path: str) -> None:
-    lines = ext.select(
-        F.format_string("%s: %d = %s", F.upper("side"), F.col("node_id"), F.col("score").cast("string")).alias("value"),
-        "side",
-        "position",
-    ).orderBy(F.col("side").desc(), "position")
-    write_lines(lines.select("value"), path)
-
-
 def pagerank_sources_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Five highest and five lowest source-set PageRank scores; also as text."""
     ext = write_table(extremes(source_pagerank_scores(spark, folder), 5),
                       f"{job_dir(spark, 'pagerank_sources_extremes', folder)}/extremes")
-    _report_lines(ext, f"{job_dir(spark, 'pagerank_sources_extremes', folder)}/report")
+    write_lines(extremes_report(ext), f"{job_dir(spark, 'pagerank_sources_extremes', folder)}/report")
     return ext
 
 

@@ -242,3 +242,13 @@ def test_sparse_matrix_operators_match_dense(spark):
     ids = spark.createDataFrame([(i,) for i in range(8)], "id long")
     filled = {r.id: r.score for r in M.fill_scores(M.max_normalize(M.matvec(entries(a), x)), ids).collect()}
     assert len(filled) == 8 and max(filled.values()) == pytest.approx(1.0)
+
+
+def test_extremes_report_lines(spark, tmp_path):
+    from quarry.operators.ranking import extremes, extremes_report
+    from quarry.sources.sinks import write_lines
+
+    scores = spark.createDataFrame([(i, float(i % 7)) for i in range(20)], "node_id long, score double")
+    write_lines(extremes_report(extremes(scores, 2)), str(tmp_path / "report"))
+    lines = [r.value for r in spark.read.text(str(tmp_path / "report")).collect()]
+    assert lines == ["TOP: 6 = 6.0", "TOP: 13 = 6.0", "BOTTOM: 0 = 0.0", "BOTTOM: 7 = 0.0"]

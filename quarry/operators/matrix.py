@@ -15,7 +15,7 @@ from quarry.operators.graph import link_matrix, matvec, transpose
 
 __all__ = [
     "link_matrix", "transpose", "matvec", "matmul", "degree_normalize", "marginals",
-    "max_normalize", "fill_scores", "constant_scores", "damp",
+    "max_normalize", "fill_scores", "constant_scores", "damp", "submatrix",
 ]
 
 
@@ -70,3 +70,22 @@ def constant_scores(ids: DataFrame, value: float) -> DataFrame:
 def damp(scores: DataFrame, beta: float, n: int) -> DataFrame:
     """``beta * x + (1 - beta) / n`` for the rows that exist."""
     return scores.select("id", (F.lit(beta) * F.col("score") + F.lit((1.0 - beta) / n)).alias("score"))
+
+
+def submatrix(entries: DataFrame, rows=None, cols=None) -> DataFrame:
+    """Entries whose row and column fall in the given selections.
+
+    ``rows`` and ``cols`` are each None (everything), an inclusive
+    ``(low, high)`` range, or a DataFrame with an ``id`` column (kept with a
+    semi join, so the id table is never collected).
+    """
+    out = entries
+    for axis, sel in (("i", rows), ("j", cols)):
+        if sel is None:
+            continue
+        if isinstance(sel, DataFrame):
+            out = out.join(sel.select(F.col("id").alias(axis)), axis, "left_semi")
+        else:
+            low, high = sel
+            out = out.where(F.col(axis).between(low, high))
+    return out

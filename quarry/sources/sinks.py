@@ -57,3 +57,22 @@ def write_tsv(df: DataFrame, path: str, partition_key: str | None = None,
     if drop:
         out = out.drop(*drop)
     out.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+
+
+def write_result(df: DataFrame, path: str, line_format: str | None = None,
+                 columns: list[str] | None = None, order: list[str] | None = None) -> None:
+    """Export a result: Parquet by default, or text lines in ``line_format``.
+
+    ``line_format`` is a ``printf``-style format filled from ``columns``, for
+    example ``"TOP: %d = %s"``.  ``order`` sorts the lines; use it only for
+    small results such as rankings and traces.
+    """
+    if line_format is None:
+        df.write.mode("overwrite").parquet(path)
+        return
+    out = df.orderBy(*order) if order else df
+    cols = [F.col(c) for c in (columns or df.columns)]
+    lines = out.select(F.format_string(line_format, *cols).alias("value"))
+    if order:
+        lines = lines.coalesce(1)
+    lines.write.mode("overwrite").text(path)

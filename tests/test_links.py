@@ -252,3 +252,17 @@ def test_extremes_report_lines(spark, tmp_path):
     write_lines(extremes_report(extremes(scores, 2)), str(tmp_path / "report"))
     lines = [r.value for r in spark.read.text(str(tmp_path / "report")).collect()]
     assert lines == ["TOP: 6 = 6.0", "TOP: 13 = 6.0", "BOTTOM: 0 = 0.0", "BOTTOM: 7 = 0.0"]
+
+
+def test_submatrix_and_result_export(spark, tmp_path):
+    from quarry.operators import matrix as M
+    from quarry.sources.sinks import write_result
+
+    entries = spark.createDataFrame([(i, j, float(i * 10 + j)) for i in range(5) for j in range(5)],
+                                    "i long, j long, value double")
+    ids = spark.createDataFrame([(1,), (3,)], "id long")
+    got = M.submatrix(entries, rows=(1, 2), cols=ids).orderBy("i", "j").collect()
+    assert [(r.i, r.j) for r in got] == [(1, 1), (1, 3), (2, 1), (2, 3)]
+    write_result(entries.where("i = 0"), str(tmp_path / "lines"), "%d -> %d: %.1f", ["i", "j", "value"], ["j"])
+    lines = [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()]
+    assert lines == [f"0 -> {j}: {float(j):.1f}" for j in range(5)]

@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shuffle_partitions
+from quarry.session import persist_partitioned, shuffle_partitions
 
 # Edge rows per partition of a cached layout; about 100 MB of Spark memory.
 ROWS_PER_PARTITION = 4_000_000
@@ -162,25 +162,15 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
     edges = base
     layout = EdgeLayout(None, splits, key, other, partitions, n_edges)
     parts = layout.parts_of(F.col(key)).cast("long")
-    # Keep the cached layout's hash partitioning visible to later plans, so a
-    # pass shuffles only the score vector, never the cached edges.
-    fixed = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = spark.conf.get(fixed, None)
-    spark.conf.set(fixed, "false")
-    try:
-        if splits:
-            salted = edges.select(
-                key, other, *extra, F.pmod(F.xxhash64(F.col(other)), parts).cast("int").alias("salt")
-            ).repartition(partitions, key, "salt")
-        else:
-            salted = edges.select(key, other, *extra).repartition(partitions, key)
-        laid = salted.persist(StorageLevel.MEMORY_AND_DISK)
-        laid.count()
-        base.unpersist()
-    finally:
-        if before is None:
-            spark.conf.unset(fixed)
-        else:
-            spark.conf.set(fixed, before)
+    # The layout's hash partitioning stays visible to later plans, so a pass
+    # shuffles only the score vector, never the cached edges.
+    if splits:
+        salted = edges.select(
+            key, other, *extra, F.pmod(F.xxhash64(F.col(other)), parts).cast("int").alias("salt")
+        ).repartition(partitions, key, "salt")
+    else:
+        salted = edges.select(key, other, *extra).repartition(partitions, key)
+    laid = persist_partitioned(salted)
+    base.unpersist()
     layout.edges = laid
     return layout

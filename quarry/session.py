@@ -103,3 +103,30 @@ def delete_path(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def persist_partitioned(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and keep its hash partitioning visible to later plans.
+
+    Adaptive execution may re-plan a cached query and change its output
+    partitioning, so by default Spark treats a cached table's partitioning as
+    unknown and re-shuffles it for every join or grouping on its key.  For
+    tables that a loop joins many times on the key they were partitioned by
+    (edge layouts, blocked ratings), the cache is built with that re-planning
+    off, so each pass shuffles only the small side.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return cached

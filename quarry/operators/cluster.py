@@ -83,6 +83,9 @@ def classify_points(points: DataFrame, dim: int, key: str = "point_id") -> DataF
 
 
 def _check_size(runs: list[Run], dim: int) -> None:
+    for r in runs:
+        if not r.p >= 1:
+            raise ValueError(f"Lp distance needs p >= 1, got {r.p} in run {r.name}")
     values = sum(len(r.centroids) for r in runs) * dim
     if values > MAX_CENTROID_VALUES:
         raise ValueError(f"{values} centroid values exceed the task-closure limit {MAX_CENTROID_VALUES}")

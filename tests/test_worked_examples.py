@@ -119,3 +119,9 @@ def test_one_sgd_epoch_from_given_factors(spark):
     assert trace[0][1] == pytest.approx(20.475956787, abs=1e-8)
     held_out = spark.createDataFrame([(1, 1, 2.0)], "user_id long, movie_id long, rating double")
     assert mf.squared_error(held_out, factors).first()["sse"] == pytest.approx(3.275577550, abs=1e-8)
+
+
+def test_norm_below_one_is_rejected(spark):
+    pts = spark.createDataFrame([(0, [0.0, 1.0])], "point_id long, vec array<double>")
+    with pytest.raises(ValueError):
+        cluster.kmeans(pts, [Run("bad", 0.5, {0: [0.0, 0.0]})], 2, 1)

@@ -152,7 +152,10 @@ def _partial_sums(vectors: DataFrame, kruns: list[tuple], dim: int) -> DataFrame
                 dist = best_s if p == 1 else (np.sqrt(best_s) if p == 2 else best_s ** (1.0 / p))
                 counts[r] += np.bincount(best_i, minlength=len(cids))
                 costs[r] += np.bincount(best_i, weights=dist, minlength=len(cids))
-                np.add.at(totals[r], best_i, x)
+                # Coordinate sums per centroid as one matrix product.
+                onehot = np.zeros((len(best_i), len(cids)))
+                onehot[np.arange(len(best_i)), best_i] = 1.0
+                totals[r] += onehot.T @ x
         rows_run, rows_cid, rows_n, rows_cost, rows_total = [], [], [], [], []
         for r in range(n_runs):
             _, cids, _ = kruns[r]

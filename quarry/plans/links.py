@@ -247,7 +247,7 @@ def pagerank_sources_all_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = source_pagerank_scores(spark, folder)
     ranked = global_rank(scores, [F.col("score").desc(), F.col("node_id").asc()])
     out = job_dir(spark, "pagerank_sources_all_scores", folder)
-    return write_table(ranked.select("node_id", "score", "rank"), f"{out}/scores")
+    return write_table(ranked.select("node_id", "score", "rank"), f"{out}/scores").orderBy("rank")
 
 
 PAGERANK_SOURCES_ALL_SCORES_SQL = """
@@ -279,7 +279,7 @@ def _fixed_ranked(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_fixed_all_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-set PageRank and rank for every known page; written as a table."""
     out = job_dir(spark, "pagerank_fixed_all_scores", folder)
-    return write_table(_fixed_ranked(spark, folder).select("node_id", "score", "rank"), f"{out}/scores")
+    return write_table(_fixed_ranked(spark, folder).select("node_id", "score", "rank"), f"{out}/scores").orderBy("rank")
 
 
 PAGERANK_FIXED_ALL_SCORES_SQL = """

@@ -142,10 +142,10 @@ def kmeans_l1_from_text_files(spark: SparkSession, folder: str, points_prefix: s
     raw = lines(spark, folder)
     pts = write_parsed(parse_vectors(under(raw, points_prefix), DIM), f"{out}/points", f"{out}/quarantine")
     seeds_parsed = parse_vectors(raw.where(F.col("file_name") == seeds_file), DIM)
-    seed_rows = write_parsed(seeds_parsed, f"{out}/seeds", f"{out}/seed_quarantine").limit(
-        cluster.MAX_CENTROID_VALUES // DIM + 1).collect()
-    if len(seed_rows) * DIM > cluster.MAX_CENTROID_VALUES:
+    seed_table = write_parsed(seeds_parsed, f"{out}/seeds", f"{out}/seed_quarantine")
+    if seed_table.count() * DIM > cluster.MAX_CENTROID_VALUES:
         raise ValueError(f"{seeds_file} holds too many seeds to ship to tasks")
+    seed_rows = seed_table.collect()
     seeds = {int(r["line_no"]): [float(x) for x in r["vec"]] for r in seed_rows}
     if not seeds:
         raise ValueError(f"no seed line of {seeds_file} parses")

@@ -37,9 +37,9 @@ def seed_sets(spark: SparkSession, folder: str, sets: list[str] | None = None) -
     seeds = tables.seed_centroids(spark, folder)
     if sets is not None:
         seeds = seeds.where(F.col("seed_set").isin(sets))
-    rows = seeds.limit(cluster.MAX_CENTROID_VALUES // DIM + 1).collect()
-    if len(rows) * DIM > cluster.MAX_CENTROID_VALUES:
+    if seeds.count() * DIM > cluster.MAX_CENTROID_VALUES:
         raise ValueError("seed table too large to ship to tasks")
+    rows = seeds.collect()
     out: dict[str, dict] = {}
     for r in rows:
         out.setdefault(r["seed_set"], {})[int(r["cid"])] = [float(x) for x in r["vec"]]

@@ -108,6 +108,7 @@ class EdgeLayout:
     other: str
     partitions: int
     n_edges: int
+    n_keys: int = 0
 
     def parts_of(self, key_col) -> "F.Column":
         if not self.splits:
@@ -151,8 +152,9 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
     # this copy, which is released once the layout is built.
     base = edges.select(key, other, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = counts.agg(F.sum("rows").alias("n")).first()
+    stats = counts.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("keys")).first()
     n_edges = int(stats["n"] or 0)
+    n_keys = int(stats["keys"] or 0)
     if partitions is None:
         partitions = max(shuffle_partitions(spark), math.ceil(n_edges / ROWS_PER_PARTITION))
     cap = max(1, math.ceil(n_edges / partitions))
@@ -160,7 +162,7 @@ def edge_layout(edges: DataFrame, key: str, other: str, extra: list[str] | None
     counts.unpersist()
     splits = {r[key]: int(math.ceil(r["rows"] / cap)) for r in hot}
     edges = base
-    layout = EdgeLayout(None, splits, key, other, partitions, n_edges)
+    layout = EdgeLayout(None, splits, key, other, partitions, n_edges, n_keys)
     parts = layout.parts_of(F.col(key)).cast("long")
     # The layout's hash partitioning stays visible to later plans, so a pass
     # shuffles only the score vector, never the cached edges.

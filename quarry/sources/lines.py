@@ -33,7 +33,8 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     line's number is its position in the split plus the lines of the earlier
     splits of the same file; the per-split line counts (one small row per
     split) give those offsets.  ``file_name`` is relative to ``root`` when
-    given.
+    given.  Lines end at ``\\n``, ``\\r`` or ``\\r\\n`` (Spark's text reader), so a
+    carriage return never remains at the end of a line read from a file.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),

@@ -151,3 +151,11 @@ def test_text_factorization_trace(spark, sf):
     assert len(got) == 5
     assert np.isfinite(got.objective).all() and np.isfinite(got.val_sse).all()
     assert got.objective.iloc[-1] < got.objective.iloc[0]
+
+
+def test_text_lines_end_at_any_line_break(spark, tmp_path):
+    # Made-up file mixing Windows, old Mac and Unix line breaks.
+    (tmp_path / "mixed.txt").write_bytes(b"a\t1\r\nb\t2\rc\t3\n")
+    got = T.read_text_lines(spark, str(tmp_path / "mixed.txt"), root=str(tmp_path)).toPandas()
+    assert list(zip(got.file_name, got.line_no, got.line)) == [
+        ("mixed.txt", 0, "a\t1"), ("mixed.txt", 1, "b\t2"), ("mixed.txt", 2, "c\t3")]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import read_table
+
 #: Parts into which the random order of a leaf is cut, so that no task sums up a whole leaf.
 ORDER_PARTS = 1024
 #: Documents of this many characters or more are the domain "long".
@@ -81,7 +83,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float
     docs = docs.withColumn("place", place).withColumn("part", F.floor(F.col("place") / ((1 << 40) // ORDER_PARTS)))
     parts = docs.groupBy(*names, "part").agg(F.sum("n_tokens").alias("part_tokens"))
     leaves = parts.groupBy(*names).agg(F.sum("part_tokens").alias("supply"))
-    taken = leaf_budgets(leaves, names, {k: v for k, v in weights.items()}, budget, max_epochs)
+    taken = leaf_budgets(leaves, names, weights, budget, max_epochs)
     taken = taken.select(*(F.col(n).alias(f"leaf_{n}") for n in names), F.floor(F.col("tokens") / F.col("supply")).alias("whole"),
                          (F.col("tokens") - F.floor(F.col("tokens") / F.col("supply")) * F.col("supply")).alias("left"))
 
@@ -112,3 +114,9 @@ def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Mix documents by length, language and source to half of their tokens, at four bytes a token."""
     docs = docs.withColumn("domain", F.when(F.length("text") >= LONG_TEXT, "long").otherwise("short"))
     return mix(docs, ["domain", "lang", "source"], WEIGHTS, F.col("total") / 2, F.ceil(F.octet_length("text") / 4))
+
+
+def documents_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The mix of all documents: which are used, how often, and from where."""
+    return mix_documents(spark, read_table(spark, folder, "documents"), folder).select(
+        "doc_id", "domain", "lang", "source", "n_tokens", "epochs")

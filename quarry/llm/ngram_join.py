@@ -35,8 +35,22 @@ ORDER_SAMPLE = 4000
 ORDER_SIZE = 1 << 16
 #: N-grams that one task compares at once; larger files are dealt out in tiles.
 TILE_NGRAMS = 400_000
-COORDINATES = 64
+#: Points of one tree node.
 NODE = 32
+#: Coordinates of the points of short texts and of the longest ones.
+COORDINATES, MOST_COORDINATES = 64, 4096
+
+
+def coordinates(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Coordinates that tell unrelated sets of these sizes apart.
+
+    The counts of two unrelated sets of ``n`` entries differ by about
+    ``1.13 * sqrt(n * coordinates)`` in all, which must be well above the
+    difference that a link allows.
+    """
+    allowed = 2 * (100 - percent) / (100 + percent)
+    steps = np.ceil(np.log(np.maximum(sizes * (1.5 * allowed / 1.13) ** 2 / COORDINATES, 1)) / np.log(4))
+    return np.minimum(COORDINATES * 4 ** steps.astype(np.int64), MOST_COORDINATES)
 
 
 def _common_ngrams(texts: DataFrame, width: int) -> np.ndarray:
@@ -88,15 +102,17 @@ def _ngram_sets(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
                 place = np.arange(len(row)) - np.repeat(ends - n, n)
                 keys = value[place < np.repeat(filed, n)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(filed)), pa.int32()), pa.array(keys))
-                group = row * COORDINATES + (value % np.uint64(COORDINATES)).astype(np.int64)
-                points = np.bincount(group, minlength=len(part) * COORDINATES).astype(np.int32).reshape(len(part), -1)
+                own, finest = coordinates(n, percent), coordinates(n * 100 // percent + 1, percent)
+                points = [np.bincount((value[end - k:end] % np.uint64(size)).astype(np.int64), minlength=size).astype(np.int32)
+                          for k, end, size in zip(n, ends, finest)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), pa.array(n), *map(pa.array, digests), lists,
-                     pa.array([p.tobytes() for p in points], pa.binary())],
-                    ["doc_id", "n_ngrams", "digest_a", "digest_b", "files", "point"])
+                     pa.array(own), pa.array(finest), pa.array([p.tobytes() for p in points], pa.binary())],
+                    ["doc_id", "n_ngrams", "digest_a", "digest_b", "files", "coordinates", "finest", "point"])
 
     return docs.mapInArrow(
-        describe, "doc_id long, n_ngrams long, digest_a long, digest_b long, files array<long>, point binary")
+        describe, "doc_id long, n_ngrams long, digest_a long, digest_b long, files array<long>, "
+                  "coordinates long, finest long, point binary")
 
 
 def group_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -156,7 +172,9 @@ def _candidates(filed: DataFrame, percent: int) -> DataFrame:
                 continue
             sizes = group["n_ngrams"].to_numpy()
             by = np.argsort(sizes, kind="stable")
-            points = np.frombuffer(b"".join(group["point"].to_pylist()), np.int32).reshape(len(by), COORDINATES)[by]
+            # Finer points are folded to the coordinates of this file.
+            size = group["coordinates"][0].as_py()
+            points = np.stack([np.frombuffer(p, np.int32).reshape(-1, size).sum(0) for p in group["point"].to_pylist()])[by]
             root = np.arange(len(by))
             for i, others in _near(points, sizes[by], root, percent):
                 if len(others):
@@ -168,7 +186,7 @@ def _candidates(filed: DataFrame, percent: int) -> DataFrame:
                     [pa.array(np.full(alike.sum(), group["file"][0].as_py())), pa.array(root[alike]), pa.array(ids[alike])],
                     ["file", "part", "doc_id"])
 
-    return (filed.repartition("file").sortWithinPartitions("file").select("file", "first_id", "n_ngrams", "point")
+    return (filed.repartition("file").sortWithinPartitions("file").select("file", "first_id", "n_ngrams", "coordinates", "point")
             .mapInArrow(split, "file long, part long, doc_id long"))
 
 
@@ -191,6 +209,19 @@ def _links(members: DataFrame, width: int, percent: int) -> DataFrame:
             .select("group", "doc_id", "text").mapInArrow(compare, "a long, b long"))
 
 
+def _tiles(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the sets of a large group into tiles, and each pair of tiles into a group of its own.
+
+    ``total`` is the number of n-grams in the group of a row.
+    """
+    return (rows.withColumn("tiles", F.ceil(F.col("total") / TILE_NGRAMS).cast("int"))
+            .withColumn("tile", F.pmod(F.xxhash64("first_id", F.lit(3)), F.col("tiles")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn(group, F.when(F.col("tiles") == 1, F.col(group)).otherwise(
+                F.xxhash64(group, F.least("tile", "other"), F.greatest("tile", "other"))))
+            .drop("tiles", "tile", "other", "total"))
+
+
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard index of ``percent`` or more.
@@ -208,26 +239,26 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80,
     same = ["n_ngrams", "digest_a", "digest_b"]
     classes = (sets.where("n_ngrams > 0 AND doc_id IS NOT NULL").groupBy(*same)
                .agg(F.min("doc_id").alias("first_id"), F.first("files").alias("files"),
-                    F.first("point").alias("point")))
-    file = Window.partitionBy("ngram")
-    filed = (classes.select(F.explode("files").alias("ngram"), "first_id", "n_ngrams")
+                    *(F.first(c).alias(c) for c in ("coordinates", "finest", "point"))))
+    # Points have more coordinates the larger the set, so sets are filed by that too.  A set that
+    # may be linked with one of the next class is filed there as well.
+    file = Window.partitionBy("ngram", "coordinates")
+    filed = (classes.select("files", "first_id", "n_ngrams", F.explode(F.array_distinct(F.array("coordinates", "finest"))).alias("coordinates"))
+             .select(F.explode("files").alias("ngram"), "first_id", "n_ngrams", "coordinates")
              .withColumn("size", F.count(F.lit(1)).over(file))
              .withColumn("total", F.sum("n_ngrams").over(file))
              .withColumn("members", F.bit_xor(F.xxhash64("first_id")).over(file))
              .where("size > 1"))
     # Files with the same members are compared once.
-    filed = filed.select(F.xxhash64("size", "members").alias("file"), "first_id", "total").distinct()
-    # A large file is dealt into tiles, and each pair of tiles is compared by its own task.
-    filed = (filed.withColumn("tiles", F.ceil(F.col("total") / TILE_NGRAMS).cast("int"))
-             .withColumn("tile", F.pmod(F.xxhash64("first_id", F.lit(3)), F.col("tiles")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-             .select("first_id", F.when(F.col("tiles") == 1, F.col("file")).otherwise(
-                 F.xxhash64("file", F.least("tile", "other"), F.greatest("tile", "other"))).alias("file")))
+    filed = filed.select(F.xxhash64("size", "members", "coordinates").alias("file"), "first_id", "total", "coordinates").distinct()
+    filed = _tiles(filed, "file")
     alike = _candidates(filed.join(classes.select("first_id", "n_ngrams", "point"), "first_id"), percent)
-    group = Window.partitionBy("file", "part")
-    alike = alike.select("doc_id", F.xxhash64(
-        F.count(F.lit(1)).over(group), F.bit_xor(F.xxhash64("doc_id")).over(group)).alias("group")).distinct()
-    members = stored(alike, "candidates").join(docs, "doc_id")
+    # Copies of one text meet in many files.  They are brought together once, so each text is fetched once.
+    hubs = alike.select("doc_id", F.min("doc_id").over(Window.partitionBy("file", "part")).alias("hub"))
+    alike = connected_components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).select(
+        F.col("node").alias("first_id"), F.col("component").alias("group")).join(classes.select("first_id", "n_ngrams"), "first_id")
+    alike = _tiles(alike.withColumn("total", F.sum("n_ngrams").over(Window.partitionBy("group"))), "group")
+    members = alike.select(F.col("first_id").alias("doc_id"), "group").join(docs, "doc_id")
     joined = connected_components(_links(members, width, percent))
     named = classes.select(*same, "first_id").join(
         joined.withColumnRenamed("node", "first_id"), "first_id", "left").select(

@@ -73,13 +73,14 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float
     the document is used.  A leaf repeats all its documents in whole epochs,
     and then takes the first ones of a random order that ``seed`` fixes, up to
     the one that would exceed its budget.  Documents that aren't used are left
-    out.  Null names are a node of their own; rows without tokens are left out.
+    out.  Equal rows stand together in that order.  Null names are a node of their own; rows without tokens are left out.
     """
-    docs = docs.withColumn("n_tokens", tokens.cast("long")).where("n_tokens > 0")
     names = [f"level_{i}" for i in range(len(levels))]
-    docs = docs.select("*", *(F.col(c).alias(n) for c, n in zip(levels, names)))
-    # Equal rows get places of their own, as the whole row is hashed.
-    place = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns]), F.lit(1 << 40))
+    # The given columns travel as one, so that their names can't clash with those used here.
+    given = [c for c in docs.columns if c not in ("n_tokens", "epochs")]
+    docs = docs.select(F.struct(*given).alias("doc"), tokens.cast("long").alias("n_tokens"),
+                       *(F.col(c).alias(n) for c, n in zip(levels, names))).where("n_tokens > 0")
+    place = F.pmod(F.xxhash64(F.lit(seed), "doc"), F.lit(1 << 40))
     docs = docs.withColumn("place", place).withColumn("part", F.floor(F.col("place") / ((1 << 40) // ORDER_PARTS)))
     parts = docs.groupBy(*names, "part").agg(F.sum("n_tokens").alias("part_tokens"))
     leaves = parts.groupBy(*names).agg(F.sum("part_tokens").alias("supply"))
@@ -107,7 +108,7 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float
     cut = docs.where(ends).withColumn("extra", (running <= F.col("room")).cast("int"))
     whole = docs.where(~ends).withColumn("extra", F.col("all").cast("int"))
     docs = whole.union(cut).withColumn("epochs", (F.col("whole") + F.col("extra")).cast("int")).where("epochs > 0")
-    return docs.drop(*names, *(f"part_{n}" for n in names), "place", "part", "of_part", "whole", "room", "all", "extra")
+    return docs.select("doc.*", "n_tokens", "epochs")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,9 +30,6 @@ from pyspark.sql import types as T
 from quarry.functions.vectors import is_usable
 from quarry.operators.state import PassStore
 
-# Largest number of centroid values (runs x k x dim) shipped to the tasks.
-MAX_CENTROID_VALUES = 5_000_000
-
 
 @dataclass
 class Run:
@@ -86,9 +83,6 @@ def _check_size(runs: list[Run], dim: int) -> None:
     for r in runs:
         if not r.p >= 1:
             raise ValueError(f"Lp distance needs p >= 1, got {r.p} in run {r.name}")
-    values = sum(len(r.centroids) for r in runs) * dim
-    if values > MAX_CENTROID_VALUES:
-        raise ValueError(f"{values} centroid values exceed the task-closure limit {MAX_CENTROID_VALUES}")
 
 
 def _kernel_runs(runs: list[Run]) -> list[tuple]:

@@ -57,11 +57,8 @@ class LatestTable:
 
     def table(self) -> DataFrame:
         """The current table: every finished delta folded by key."""
-        frames = [self.spark.read.parquet(p) for p in self._parts()]
-        if not frames:
+        parts = self._parts()
+        if not parts:
             schema = ", ".join(f"{c} string" for c in self.columns)
             return self.spark.createDataFrame([], schema)
-        rows = frames[0].select(*self.columns)
-        for f in frames[1:]:
-            rows = rows.unionByName(f.select(*self.columns))
-        return self.reduce(rows)
+        return self.reduce(self.spark.read.parquet(*parts).select(*self.columns))

@@ -143,13 +143,11 @@ def kmeans_l1_from_text_files(spark: SparkSession, folder: str, points_prefix: s
     pts = write_parsed(parse_vectors(under(raw, points_prefix), DIM), f"{out}/points", f"{out}/quarantine")
     seeds_parsed = parse_vectors(raw.where(F.col("file_name") == seeds_file), DIM)
     seed_table = write_parsed(seeds_parsed, f"{out}/seeds", f"{out}/seed_quarantine")
-    if seed_table.count() * DIM > cluster.MAX_CENTROID_VALUES:
-        raise ValueError(f"{seeds_file} holds too many seeds to ship to tasks")
     seed_rows = seed_table.collect()
     seeds = {int(r["line_no"]): [float(x) for x in r["vec"]] for r in seed_rows}
     if not seeds:
         raise ValueError(f"no seed line of {seeds_file} parses")
-    store = PassStore(spark, work_dir(spark, "state", "text_kmeans", fingerprint(input_identity(pts), iterations)),
+    store = PassStore(spark, work_dir(spark, "state", "text_kmeans", fingerprint(input_identity(pts), sorted(seeds.items()), iterations)),
                       keep=1 << 30)
     _, trace, _ = cluster.kmeans(pts, [Run("a", 1, seeds)], DIM, iterations, store)
     return spark.createDataFrame([(int(t["iteration"]), float(t["cost"])) for t in trace], "iteration int, cost double")

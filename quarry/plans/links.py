@@ -94,12 +94,17 @@ FROM links WHERE dst IS NOT NULL GROUP BY src, dst
 
 
 def merge_link_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the crawl log into the edge table one crawl day at a time."""
+    """Merge the crawl log into the edge table one crawl day at a time.
+
+    A stopped merge goes on from its first unmerged day.  A log that has changed
+    since is staged and merged anew, so late rows of old days are in the table.
+    """
     from quarry.operators.merge import DailyEdgeMerge
 
     out = job_dir(spark, "merge_link_batches", folder)
-    merger = DailyEdgeMerge(spark, f"{out}/edge_table")
-    merger.merge_log(tables.links(spark, folder))
+    log = tables.links(spark, folder)
+    merger = DailyEdgeMerge(spark, f"{out}/edge_table-{input_identity(log)}")
+    merger.merge_log(log)
     return merger.table()
 
 

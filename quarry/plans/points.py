@@ -37,8 +37,6 @@ def seed_sets(spark: SparkSession, folder: str, sets: list[str] | None = None) -
     seeds = tables.seed_centroids(spark, folder)
     if sets is not None:
         seeds = seeds.where(F.col("seed_set").isin(sets))
-    if seeds.count() * DIM > cluster.MAX_CENTROID_VALUES:
-        raise ValueError("seed table too large to ship to tasks")
     rows = seeds.collect()
     out: dict[str, dict] = {}
     for r in rows:
@@ -86,7 +84,8 @@ def run_kmeans(spark: SparkSession, folder: str, norms=NORMS, sets: list[str] |
         pts = cluster.usable_points(raw, DIM)
     seeds = seed_sets(spark, folder, sets)
     runs = [Run(f"{s}|{p}", p, dict(c)) for p in norms for s, c in seeds.items()]
-    ident = fingerprint(input_identity(cluster.usable_points(raw, DIM)), sorted(seeds), list(norms), iterations)
+    ident = fingerprint(input_identity(cluster.usable_points(raw, DIM)),
+                        [(s, sorted(c.items())) for s, c in seeds.items()], list(norms), iterations)
     store = PassStore(spark, work_dir(spark, "state", "kmeans", ident), keep=1 << 30)
     return cluster.kmeans(pts, runs, DIM, iterations, store)
 
@@ -101,6 +100,14 @@ def kmeans_cost_traces(spark: SparkSession, folder: str, norms=NORMS, sets: list
     return spark.createDataFrame(rows, "seed_set string, p int, iteration int, clusters int, cost double")
 
 
+def kmeans_lp_traces(spark: SparkSession, folder: str, norms: tuple[float, ...] = (1.5, 4, 10)) -> DataFrame:
+    """Per seed set, Lp norm and pass: centroids in use and summed distance, for any norms of at least 1."""
+    _, trace, _ = run_kmeans(spark, folder, norms)
+    rows = [(seed_set, float(p), int(t["iteration"]), int(t["clusters"]), float(t["cost"]))
+            for t in trace for seed_set, p in [t["run"].rsplit("|", 1)]]
+    return spark.createDataFrame(rows, "seed_set string, p double, iteration int, clusters int, cost double")
+
+
 def final_centroids(spark: SparkSession, folder: str, norms=(1, 2)) -> DataFrame:
     # All runs share the stored passes of the full norm sweep.
     runs, _, sizes = run_kmeans(spark, folder)

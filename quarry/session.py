@@ -56,12 +56,23 @@ def fingerprint(*parts) -> str:
 def input_identity(df: DataFrame) -> str:
     """Identify a DataFrame's inputs and logic for naming resumable state.
 
-    Combines the files it reads with the semantic hash of its plan, so a
-    re-run of the same job over the same files finds its earlier passes and a
-    run over other files or other logic does not.
+    Combines the path, length and modification time of the files it reads with
+    the semantic hash of its plan.  A re-run of the same job over unchanged
+    files finds its earlier passes; one over rewritten or other files, or with
+    other logic, does not.
     """
-    files = sorted(df.inputFiles())
-    return fingerprint(files, df.semanticHash())
+    return fingerprint(files_identity(df.sparkSession, sorted(df.inputFiles())), df.semanticHash())
+
+
+def files_identity(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the path, length and modification time of files; their contents aren't read."""
+    if not paths:
+        return fingerprint([])
+    from pyspark.sql import functions as F
+
+    marks = spark.read.format("binaryFile").load(paths).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return fingerprint(list(marks))
 
 
 _CODE_ID: list[str] = []

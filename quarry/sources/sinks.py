@@ -44,7 +44,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def write_tsv(df: DataFrame, path: str, partition_key: str | None = None,
               order: list[str] | None = None, drop: list[str] | None = None) -> None:
-    """Write tab-separated lines without a header.
+    """Write tab-separated lines without a header; values stay as they are, and nulls are empty.
 
     With ``partition_key`` the rows of one key land together in one file,
     sorted by ``order`` within it; no global sort is needed.
@@ -56,7 +56,8 @@ def write_tsv(df: DataFrame, path: str, partition_key: str | None = None,
         out = out.sortWithinPartitions(*order)
     if drop:
         out = out.drop(*drop)
-    out.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in out.columns]
+    out.select(F.concat_ws("\t", *values).alias("value")).write.mode("overwrite").text(path)
 
 
 def write_result(df: DataFrame, path: str, line_format: str | None = None,

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.time import utc_day
 from quarry.operators.latest import LatestTable
-from quarry.session import fingerprint, work_dir
+from quarry.session import files_identity, fingerprint, work_dir
 
 LINK_SCHEMA = T.StructType([
     T.StructField("src", T.LongType()),
@@ -91,7 +91,15 @@ def run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "append")
 
 
 def job_root(spark: SparkSession, job: str, path: str) -> str:
-    return work_dir(spark, "streams", job, fingerprint(path))
+    """State of a streaming job over the log at ``path``.
+
+    A folder keeps its state as it gains files.  A log that is one file starts
+    anew once that file is rewritten, since a stream reads each file name once.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    version = files_identity(spark, [path]) if fs.isFile(hpath) else ""
+    return work_dir(spark, "streams", job, fingerprint(path, version))
 
 
 # ---------------------------------------------------------------- crawl log

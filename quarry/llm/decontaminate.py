@@ -32,10 +32,19 @@ def words(text: Column) -> Column:
 
 
 def _filter(anchors: DataFrame) -> Column:
-    """An array that is true at the entry of each anchor; its size is the same for any benchmark."""
-    entries = {r[0] for r in anchors.select(F.pmod("short_hash", F.lit(FILTER_SIZE))).distinct().collect()}
-    marks = ",".join("true" if i in entries else "false" for i in range(FILTER_SIZE))
-    return F.from_json(F.lit(f"[{marks}]"), "array<boolean>")
+    """Bits that are set at the entry of each anchor, 32 to a number; their count is the same for any benchmark.
+
+    Spark keeps the text of each plan on the driver, and packed bits keep that text short.
+    """
+    numbers = [0] * (FILTER_SIZE // 32)
+    for (entry,) in anchors.select(F.pmod("short_hash", F.lit(FILTER_SIZE))).distinct().collect():
+        numbers[entry // 32] |= 1 << entry % 32
+    return F.from_json(F.lit(str(numbers)), "array<long>")
+
+
+def _is_set(marks: Column, entry: Column) -> Column:
+    # The list of one names the entry, so that its hash is computed once.
+    return F.exists(F.array(entry), lambda e: F.getbit(F.get(marks, F.shiftright(e, 5)), e.bitwiseAND(31)) == 1)
 
 
 def _matches(ours: Column, theirs: Column) -> Column:
@@ -79,7 +88,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("words"))
     docs = docs.select("row", "doc_id", "words", F.size("words").alias("n_words"))
-    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda at: F.get(marks, F.pmod(F.hash(*ngram("words", at)), F.lit(FILTER_SIZE))))
+    places = F.filter(F.sequence(F.lit(0), F.size("words")), lambda at: _is_set(marks, F.pmod(F.hash(*ngram("words", at)), F.lit(FILTER_SIZE))))
     near = F.transform(places, lambda at: F.struct(
         at.alias("at"), F.array(*ngram("words", at)).alias("ngram"), F.struct(*around("words", at)).alias("ours")))
     found = docs.select("row", "doc_id", "n_words", F.explode_outer(near).alias("near")).select("row", "doc_id", "n_words", "near.*")

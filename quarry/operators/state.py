@@ -90,7 +90,8 @@ class PassStore:
         """Write the tables of pass ``t`` and return them read back."""
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(self._state_path(t, name))
-        return {name: self.load(t, name) for name in frames}
+        # The schema is known, so no file is opened to find it.
+        return {name: self.spark.read.schema(df.schema).parquet(self._state_path(t, name)) for name, df in frames.items()}
 
     def mark(self, t: int, meta: dict | None = None) -> None:
         """Record pass ``t`` as complete; drop this run's older passes."""

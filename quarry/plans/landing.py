@@ -155,7 +155,7 @@ def kmeans_l1_from_text_files(spark: SparkSession, folder: str, points_prefix: s
 
 def factorize_from_text_ratings(spark: SparkSession, folder: str, prefix: str = "ratings/",
                                 k: int = 20, epochs: int = 40, lam: float = 0.1, eta: float = 0.03,
-                                seed: int = 7, blocks: int | None = None) -> DataFrame:
+                                seed: int = 7, blocks: int = mf.BLOCKS) -> DataFrame:
     """Rating files -> 40 SGD epochs in file order -> objective and validation error per epoch."""
     out = job_dir(spark, "factorize_from_text_ratings", folder, prefix)
     parsed = parse_ratings(under(lines(spark, folder), prefix))

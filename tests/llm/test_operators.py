@@ -115,6 +115,17 @@ def test_shared_passages_are_found_and_others_are_not(spark):
     assert all(r.start_word == r.other_start_word == 80 and r.n_words == 52 for r in found)
 
 
+def test_passages_that_begin_with_a_common_text_are_found(spark):
+    rng = random.Random(12)
+    common = prose(rng, 40, 10_000)
+    rows = [(i, " ".join(prose(rng, 60, 10_000) + common + prose(rng, 60, 10_000))) for i in range(300)]
+    for i in range(-30, 0):
+        shared = common + prose(rng, 10, 10_000)
+        rows += [(k, " ".join(prose(rng, 60, 10_000) + shared + prose(rng, 60, 10_000))) for k in (i, i + 1000)]
+    found = passages.shared_passages(texts(spark, rows)).collect()
+    assert {tuple(sorted((r.doc_id, r.other_id))) for r in found} == {(i, i + 1000) for i in range(-30, 0)}
+
+
 def test_compact_windows_match_their_definition():
     rng = np.random.default_rng(5)
     row = np.repeat([0, 1, 3], [60, 7, 50])

@@ -126,6 +126,18 @@ def test_passages_that_begin_with_a_common_text_are_found(spark):
     assert {tuple(sorted((r.doc_id, r.other_id))) for r in found} == {(i, i + 1000) for i in range(-30, 0)}
 
 
+def test_passages_with_an_added_or_missing_word_are_found(spark):
+    rng = random.Random(13)
+    rows = []
+    for i in range(0, 40, 2):
+        shared = prose(rng, 80, 10_000)
+        changed = shared[:40] + (["added"] + shared[40:] if i % 4 else shared[41:])
+        rows += [(i + k, " ".join(prose(rng, 60, 10_000) + p + prose(rng, 60, 10_000))) for k, p in enumerate((shared, changed))]
+    found = passages.shared_passages(texts(spark, rows)).collect()
+    assert sorted(tuple(sorted((r.doc_id, r.other_id))) for r in found) == [(i, i + 1) for i in range(0, 40, 2)]
+    assert all(r.start_word in (60, 61) and 78 <= r.n_words <= 81 for r in found)
+
+
 def test_compact_windows_match_their_definition():
     rng = np.random.default_rng(5)
     row = np.repeat([0, 1, 3], [60, 7, 50])

@@ -211,7 +211,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn lexicon and weights from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most about ``TRAINING_ROWS`` labelled texts of each class are read, picked by
-    a hash of their id.  Without toxic or without clean labels every text scores the same.
+    a hash of their id.  Without toxic or without clean texts nothing tells them apart, and every text scores 0.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -225,6 +225,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     hits = texts.select("toxic", count_hits(automaton, F.col("text")).alias("hits"))
     seen = hits.groupBy("toxic", F.transform("hits", lambda n: n > 0).alias("sorts")).count().collect()
 
+    if {r["toxic"] for r in seen} != {0, 1}:
+        return Model(automaton, -math.inf, (-math.inf,) * len(SORTS))
+
     # The sample holds other shares of the classes than all labels do.
     scale = {k: counts.get(k, 0) / max(1, min(TRAINING_ROWS, counts.get(k, 0))) for k in (0, 1)}
 

@@ -255,6 +255,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.doc_id: r.l.lang for r in found} == {1: "en", 2: "und", 3: "und", 4: "und"}
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(1, 1)], [(99, 0), (98, 1)]])
+def test_no_document_is_toxic_without_labels_of_both_kinds(spark, labels):
+    docs = texts(spark, [(1, "some words"), (2, None), (3, "other words")])
+    model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert docs.where(toxicity.toxicity(model, F.col("text")) < toxicity.TOXIC_SCORE).count() == 3
+
+
 def test_misspelled_terms():
     # Made-up lexicon.
     automaton = toxicity.build_automaton([("grumble", False), ("snorkel", True)])

@@ -71,8 +71,8 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float
 
     Returns the columns of ``docs`` with ``n_tokens`` and ``epochs``: how often
     the document is used.  A leaf repeats all its documents in whole epochs,
-    and then takes the first ones of a random order that ``seed`` fixes, up to
-    the one that would exceed its budget.  Documents that aren't used are left
+    and then takes the first ones of a random order that ``seed`` fixes.  The one
+    that exceeds its budget is used if that comes closer to it.  Documents that aren't used are left
     out.  Equal rows stand together in that order.  Null names are a node of their own; rows without tokens are left out.
     """
     names = [f"level_{i}" for i in range(len(levels))]
@@ -103,9 +103,10 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float
     docs = docs.join(parts, same("part") & (F.col("part") == F.col("of_part")))
     # Only in the part where the budget ends does the order of single documents count.
     ends = ~F.col("all") & (F.col("room") > 0)
-    running = F.sum("n_tokens").over(Window.partitionBy(*names, "part").orderBy("place").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    cut = docs.where(ends).withColumn("extra", (running <= F.col("room")).cast("int"))
+    order = Window.partitionBy(*names, "part").orderBy("place")
+    without = F.coalesce(F.sum("n_tokens").over(order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    running = F.sum("n_tokens").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = docs.where(ends).withColumn("extra", (running - F.col("room") < F.col("room") - without).cast("int"))
     whole = docs.where(~ends).withColumn("extra", F.col("all").cast("int"))
     docs = whole.union(cut).withColumn("epochs", (F.col("whole") + F.col("extra")).cast("int")).where("epochs > 0")
     return docs.select("doc.*", "n_tokens", "epochs")

@@ -208,6 +208,14 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
         assert sum(used) * 10 == wanted and max(used) - min(used) <= 1
 
 
+def test_mix_comes_as_close_to_a_budget_as_whole_documents_allow(spark):
+    docs = spark.createDataFrame([(0, "a", 1000), *((i, "a", 10) for i in range(1, 41))], "doc_id long, part string, n long")
+    for seed in range(6):
+        found = mixing.mix(docs, ["part"], {}, F.lit(900.0), F.col("n"), seed=seed).collect()
+        # The long document is always needed, and leaves the budget by less than half its length.
+        assert 0 in {r.doc_id for r in found} and abs(sum(r.n_tokens * r.epochs for r in found) - 900) <= 500
+
+
 def test_passages_of_a_benchmark(spark):
     rng = random.Random(6)
     vocabulary = ["a", "b", "c", "É", "é", "The"]

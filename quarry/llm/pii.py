@@ -43,6 +43,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _TAX_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
@@ -71,6 +77,21 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    found, at = [], 0
+    while m := _IBAN.search(text, at):
+        start, end = m.span()
+        # What follows an account number may look like a part of it.
+        places = [i for i in range(start, end) if text[i] != " "]
+        end = places[:IBAN_LENGTHS.get(text[start:start + 2])][-1] + 1
+        if not text[end:end + 1].isalnum() and mod97(text[start:end]):
+            found.append((start, end))
+            at = end
+        else:
+            at = start + 1
+    return found
+
+
 def _small(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) < 4 and int(part or 0) < 256
@@ -89,9 +110,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     for m in _PHONE.finditer(text):
         if 10 <= sum(map(str.isdigit, m[0])) <= 15:
             found.append((*m.span(), "phone", 0.8))
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            found.append((*m.span(), "iban", 0.8))
+    found += [(a, b, "iban", 0.8) for a, b in _ibans(text)]
     found += [(*m.span(), "local_phone", 0.3) for m in _LOCAL_PHONE.finditer(text)]
     found += [(*m.span(), "tax_id", 0.3) for m in _TAX_ID.finditer(text)]
     weighed = []

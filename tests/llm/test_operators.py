@@ -99,6 +99,8 @@ def test_base_spans_match_plain_patterns():
 def test_checksums_context_and_redaction():
     # Made-up personal data: documentation numbers that belong to nobody.
     assert pii.redact_text("IBAN GB82 WEST 1234 5698 7654 32 or a.b@example.com") == "IBAN [IBAN] or [EMAIL]"
+    assert pii.redact_text("ES91 2100 0418 4502 0005 1332 BIC") == "[IBAN] BIC"
+    assert pii.redact_text("ES91 2100 0418 4502 0005 1332 GB82 WEST 1234 5698 7654 32") == "[IBAN] [IBAN]"
     assert pii.find_spans("GB83 WEST 1234 5698 7654 32") == []
     assert [s[2] for s in pii.find_spans("call 555-010-0199")] == ["local_phone"]
     assert pii.find_spans("part 555-010-0199") == []

@@ -30,6 +30,8 @@ CONTEXT = 40
 TOXIC_SCORE = 0.3
 #: Shortest term and stem in which one edit is allowed.
 EDIT_TERM, EDIT_STEM = 5, 6
+#: Shortest term or stem in which that edit may be at the first byte.
+EDIT_FIRST = 8
 
 QUOTES = ('"', "“", "”", "„", "«", "»")
 #: Sorts of hits: exact or misspelled, used or quoted.
@@ -59,10 +61,11 @@ class Model:
 def build_automaton(terms: list[tuple[str, bool]]) -> Automaton:
     """Automaton of all words within one edit of a term; ``(text, True)`` is a stem that any ending may follow.
 
-    The first byte must be right, and short terms allow no edit.
+    Short terms allow no edit, and only long ones allow it at the first byte.
     """
     children: list[dict[int, int]] = [{}]
-    ends: list[set[tuple[bool, bool]]] = [set()]
+    # Whether a stem ends here, and the edits it allows: 0 none, 1 after the first byte, 2 anywhere.
+    ends: list[set[tuple[bool, int]]] = [set()]
     for text, stem in terms:
         node, raw = 0, text.encode()
         for byte in raw:
@@ -71,14 +74,17 @@ def build_automaton(terms: list[tuple[str, bool]]) -> Automaton:
                 children.append({})
                 ends.append(set())
             node = children[node][byte]
-        ends[node].add((stem, len(raw) >= (EDIT_STEM if stem else EDIT_TERM)))
+        ends[node].add((stem, (len(raw) >= (EDIT_STEM if stem else EDIT_TERM)) + (len(raw) >= EDIT_FIRST)))
+    most = [max((edits for _, edits in end), default=0) for end in ends]
+    for node in reversed(range(len(children))):
+        most[node] = max([most[node], *(most[c] for c in children[node].values())])
     used = sorted({b for node in children for b in node})
     classes = np.zeros(256, np.int32)
     classes[used] = np.arange(1, len(used) + 1)
 
-    # A state holds (trie node, edits so far); a finished stem is node -1.
+    # A state holds (trie node, edit so far: 0 none, 1 after the first byte, 2 at it); a finished stem is node -1.
     def settle(state: set[tuple[int, int]]) -> frozenset:
-        done = {e for v, e in state if v < 0 or any(stem and (not e or edits) for stem, edits in ends[v])}
+        done = {e for v, e in state if v < 0 or any(stem and e <= edits for stem, edits in ends[v])}
         return frozenset({(-1, min(done))} | {s for s in state if s[1] < min(done)} if done else state)
 
     def step(state: frozenset, byte: int) -> frozenset:
@@ -89,19 +95,20 @@ def build_automaton(terms: list[tuple[str, bool]]) -> Automaton:
                 continue
             if byte in children[node]:
                 after.add((children[node][byte], edits))
-            if node and not edits:
-                after.add((node, 1))
+            if not edits:
+                edit = 1 if node else 2
+                after.add((node, edit))
                 for child in children[node].values():
-                    after.add((child, 1))
+                    after.add((child, edit))
                     if byte in children[child]:
-                        after.add((children[child][byte], 1))
-        return settle(after)
+                        after.add((children[child][byte], edit))
+        return settle({(node, edit) for node, edit in after if node < 0 or edit <= most[node]})
 
     def judge(state: frozenset) -> int:
         found = 0
         for node, edits in state:
-            if node < 0 or any(not stem and (not edits or fuzzy) for stem, fuzzy in ends[node]):
-                found = max(found, 2 - edits)
+            if node < 0 or any(not stem and edits <= allowed for stem, allowed in ends[node]):
+                found = max(found, 1 if edits else 2)
             elif node and not edits and any(fuzzy for c in children[node].values() for _, fuzzy in ends[c]):
                 found = max(found, 1)
         return found

@@ -279,3 +279,12 @@ def test_misspelled_terms():
     data = np.frombuffer("".join(words).encode(), np.uint8)
     end = np.cumsum([len(w) for w in words])
     assert toxicity.match_words(automaton, data, end - [len(w) for w in words], end).tolist() == [2, 1, 1, 1, 0, 2, 1, 0, 0]
+
+
+def test_long_terms_may_be_misspelled_at_the_first_letter():
+    # Made-up lexicon.
+    automaton = toxicity.build_automaton([("grumbling", False), ("snorkelled", True), ("grumble", False)])
+    words = ["grumbling", "xrumbling", "rumbling", "xgrumbling", "xrumbbling", "xnorkelleder", "xrumble"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    end = np.cumsum([len(w) for w in words])
+    assert toxicity.match_words(automaton, data, end - [len(w) for w in words], end).tolist() == [2, 1, 1, 1, 0, 1, 0]

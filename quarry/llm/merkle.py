@@ -29,7 +29,6 @@ from quarry.llm.tables import stored
 FANOUT = 16
 #: Levels of parents that a block builds above its leaves.
 BLOCK_LEVELS = 3
-BLOCK_LEAVES = FANOUT ** BLOCK_LEVELS
 
 _DIGEST = np.dtype("S64")
 _PROOF = "array<struct<before string, after string>>"
@@ -125,19 +124,19 @@ def numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
     ).select("row.*", "first", (F.col("before") + F.col("place") - F.col("start")).alias("pos"), "size")
 
 
-def _build(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(group).sort_by("pos")
-    size, pos = rows["size"][0].as_py(), rows["pos"][0].as_py()
-    height = BLOCK_LEVELS if size > BLOCK_LEAVES else _height(size)
+def _block_row(rows: pa.Table, levels: int) -> pa.RecordBatch:
+    rows = rows.sort_by("pos")
+    size, pos, width = rows["size"][0].as_py(), rows["pos"][0].as_py(), FANOUT ** levels
+    height = min(levels, _height(size))
     nodes = build_block(np.array(rows["digest"].to_pylist(), _DIGEST), height)
-    yield pa.RecordBatch.from_pylist([{
-        "tree": rows["tree"][0].as_py(), "pos": pos // BLOCK_LEAVES, "size": -(-size // BLOCK_LEAVES),
+    return pa.RecordBatch.from_pylist([{
+        "tree": rows["tree"][0].as_py(), "pos": pos // width, "size": -(-size // width),
         "digest": nodes[0].decode(), "leaves": len(rows), "height": height, "nodes": nodes.tobytes()}],
         pa.schema([("tree", pa.int64()), ("pos", pa.int64()), ("size", pa.int64()), ("digest", pa.string()),
                    ("leaves", pa.int32()), ("height", pa.int32()), ("nodes", pa.binary())]))
 
 
-def build_trees(leaves: DataFrame) -> list[DataFrame]:
+def build_trees(leaves: DataFrame, levels: int = BLOCK_LEVELS) -> list[DataFrame]:
     """Blocks of all trees, one table for each round.
 
     ``leaves`` has ``tree, pos, size, digest``: which tree, place in it from 0,
@@ -145,10 +144,13 @@ def build_trees(leaves: DataFrame) -> list[DataFrame]:
     columns for its root, with the block's nodes.  A tree ends with the round
     in which it has one block.
     """
+    def build(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_block_row(rows, levels)])
+
     rounds, now = [], leaves
     while True:
-        blocks = stored(now.select("tree", "pos", "size", "digest", F.floor(F.col("pos") / BLOCK_LEAVES).alias("block")).groupBy(
-            "tree", "block").applyInArrow(_build, "tree long, pos long, size long, digest string, leaves int, height int, nodes binary"),
+        blocks = stored(now.select("tree", "pos", "size", "digest", F.floor(F.col("pos") / FANOUT ** levels).alias("block")).groupBy(
+            "tree", "block").applyInArrow(build, "tree long, pos long, size long, digest string, leaves int, height int, nodes binary"),
             "tree-blocks")
         rounds.append(blocks)
         now = blocks.where("size > 1")
@@ -164,14 +166,14 @@ def tree_roots(rounds: list[DataFrame]) -> DataFrame:
     return roots.where("size = 1").select("tree", "digest")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], levels: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("tree", pa.int64()), ("run", pa.int64()), ("digests", pa.string()),
                         ("above", pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))),
                         ("subroot", pa.string())])
     for batch in batches:
         for i in range(batch.num_rows):
             block = batch.slice(i, 1).to_pylist()[0]
-            first = block["pos"] * (BLOCK_LEAVES // FANOUT)
+            first = block["pos"] * FANOUT ** (levels - 1)
             nodes = np.frombuffer(block["nodes"], _DIGEST)
             yield pa.RecordBatch.from_pylist([
                 {"tree": block["tree"], "run": first + k, "digests": digests, "above": above + block["proof"], "subroot": block["subroot"]}
@@ -189,23 +191,26 @@ def with_proofs(rows: DataFrame, runs: DataFrame) -> DataFrame:
         "proof", proof).drop("run", "digests", "above")
 
 
-def leaf_runs(rounds: list[DataFrame], beyond: DataFrame) -> DataFrame:
+def leaf_runs(rounds: list[DataFrame], beyond: DataFrame, levels: int = BLOCK_LEVELS) -> DataFrame:
     """``(tree, run, digests, above, subroot)``: runs of sibling leaves, with the siblings of all nodes above them.
 
     ``beyond`` has ``tree, proof, subroot`` for every tree: what follows above
-    its root, and the root itself.
+    its root, and the root itself.  ``levels`` must be that of :func:`build_trees`.
     """
+    def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _runs(batches, levels)
+
     runs = None
     for blocks in reversed(rounds):
         proven = blocks.where("size = 1").join(beyond, "tree")
         if runs is not None:
             proven = proven.unionByName(with_proofs(blocks.where("size > 1"), runs))
         runs = proven.select("tree", "pos", "leaves", "height", "nodes", "proof", "subroot").mapInArrow(
-            _runs, f"tree long, run long, digests string, above {_PROOF}, subroot string")
+            from_blocks, f"tree long, run long, digests string, above {_PROOF}, subroot string")
     return runs
 
 
-def manifest(rows: DataFrame, group: str, order: list[str], digest: str = "leaf") -> DataFrame:
+def manifest(rows: DataFrame, group: str, order: list[str], digest: str = "leaf", levels: int = BLOCK_LEVELS) -> DataFrame:
     """Root, group root and proof of every row.
 
     ``digest`` is the column of leaf digests (see :func:`leaf_digest`).  Leaves
@@ -214,7 +219,7 @@ def manifest(rows: DataFrame, group: str, order: list[str], digest: str = "leaf"
     as the struct ``row``, with ``subroot``, ``root`` and ``proof``: for every
     level from the leaf to the root, the digests before and after the node
     among its siblings.  Repeated rows are leaves of their own; a table without
-    rows gives none.
+    rows gives none.  A task builds ``levels`` levels of parents at once.
     """
     keys = [f"order{i}" for i in range(len(order))]
     # Equal rows would all sort into one task without their own numbers, and which of them comes first changes nothing.
@@ -223,14 +228,14 @@ def manifest(rows: DataFrame, group: str, order: list[str], digest: str = "leaf"
         *[F.col(c).alias(k) for c, k in zip(order, keys)], F.monotonically_increasing_id().alias("number")), "leaves")
     places = stored(numbered(leaves, "group", [*keys, "digest", "number"]).select(
         "row", "digest", F.col("first").alias("tree"), "pos", "size"), "placed-leaves")
-    rounds = build_trees(places)
+    rounds = build_trees(places, levels)
     # A tree is known by the number of rows before it, so these numbers follow the order of the groups.
     groups = stored(numbered(tree_roots(rounds).select(F.lit(0).alias("all"), F.col("tree").alias("group"), "digest"), "all", ["group"]).select(
         "group", "digest", F.col("first").alias("tree"), "pos", "size"), "subroots")
-    top = build_trees(groups)
+    top = build_trees(groups, levels)
     whole = tree_roots(top).select("tree", F.array().cast(_PROOF).alias("proof"), F.col("digest").alias("subroot"))
     root = whole.first()
-    groups = stored(with_proofs(groups, leaf_runs(top, whole)).select(
+    groups = stored(with_proofs(groups, leaf_runs(top, whole, levels)).select(
         F.col("group").alias("tree"), "proof", F.col("digest").alias("subroot")), "subroot-proofs")
-    return with_proofs(places, leaf_runs(rounds, groups)).select(
+    return with_proofs(places, leaf_runs(rounds, groups, levels)).select(
         "row", "subroot", F.lit(root and root["subroot"]).cast("string").alias("root"), "proof")

@@ -31,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Widest matrix row.  A round costs its row's width, so longer pieces keep their pairs in a heap.
 MATRIX_WIDTH = 512
+#: Most token ids that a matrix holds, or that are decoded at once (a longer text is decoded whole).
+MOST_IDS = 1 << 20
 
 _NO_PAIR = np.int64(1) << 40
 
@@ -157,8 +159,9 @@ def encode_pieces(parts: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np
     found = [(np.flatnonzero(whole >= 0), whole[whole >= 0])]
     width = 2
     while width // 2 < MATRIX_WIDTH:
-        at = np.flatnonzero((whole < 0) & (length <= width) & (length > width // 2))
-        if len(at):
+        bucket = np.flatnonzero((whole < 0) & (length <= width) & (length > width // 2))
+        for first in range(0, len(bucket), MOST_IDS // width):
+            at = bucket[first:first + MOST_IDS // width]
             data = np.frombuffer(b"".join([parts[i] for i in at]), np.uint8)
             inside = np.arange(width) < length[at, None]
             ids = np.full((len(at), width), -1, np.int64)
@@ -183,32 +186,44 @@ def encode_texts(texts: pa.Array, vocab: Vocabulary, split: str = SPLIT) -> pa.A
     import regex
 
     find = regex.compile(split).findall
-    lists = []
+    found, bounds = [], []
     for _, some in pieces(texts):
         split_up: list[str] = []
         ends = [0]
         for text in some.to_pylist():
             split_up += find(text) if text else []
             ends.append(len(split_up))
-        distinct = pa.array(split_up, pa.string()).dictionary_encode()
-        ids, count = encode_pieces(distinct.dictionary.cast(pa.binary()).to_pylist(), vocab)
-        part = distinct.indices.to_numpy()
-        taken = ids[_ragged((np.cumsum(count) - count)[part], count[part])]
+        found.append(pa.array(split_up, pa.string()).dictionary_encode())
+        bounds.append(ends)
+    if not found:
+        return pa.array([], pa.list_(pa.int32()))
+    # One dictionary for the whole column, so a piece of text that recurs is merged once.
+    found = pa.chunked_array(found).unify_dictionaries().chunks
+    ids, count = encode_pieces(found[0].dictionary.cast(pa.binary()).to_pylist(), vocab)
+    first, lists = np.cumsum(count) - count, []
+    for part, ends in zip(found, bounds):
+        part = part.indices.to_numpy()
         ends = np.append(0, np.cumsum(count[part]))[ends]
+        taken = ids[_ragged(first[part], count[part])]
         lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(taken, pa.int32())))
-    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+    return pa.concat_arrays(lists)
 
 
 def decode_ids(lists: pa.Array, vocab: Vocabulary) -> pa.Array:
     """The bytes that lists of token ids stand for; a null list gives no bytes."""
-    lists = lists.fill_null([]) if lists.null_count else lists
-    ids = lists.flatten().to_numpy(zero_copy_only=False)
-    length = np.diff(vocab.token_end, prepend=0)[ids] if len(ids) else np.empty(0, np.int64)
-    data = vocab.token_bytes[_ragged(vocab.token_end[ids] - length, length)] if len(ids) else np.empty(0, np.uint8)
-    first = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
-    ends = np.append(0, np.cumsum(length))[first]
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+    at = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)))
+    texts, first = [pa.array([], pa.large_binary())], 0
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + MOST_IDS, "right")) - 1)
+        ids = lists.slice(first, last - first).flatten().to_numpy(zero_copy_only=False)
+        end = vocab.token_end[ids]
+        length = end - np.where(ids > 0, vocab.token_end[ids - 1], 0)
+        data = vocab.token_bytes[_ragged(end - length, length)]
+        ends = np.append(0, np.cumsum(length))[at[first:last + 1] - at[first]]
+        texts.append(pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), last - first, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]))
+        first = last
+    return pa.concat_arrays(texts)
 
 
 def _read(path: str) -> bytes:
@@ -229,7 +244,8 @@ def token_ids(text: Column | str, path: str, split: str = SPLIT) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return encode_texts(texts, vocabulary(lines), split)
 
-    return encode(text)
+    # Spark copies a deterministic call into every expression over its column, and would encode again for each.
+    return encode.asNondeterministic()(text)
 
 
 def token_bytes(ids: Column | str, path: str) -> Column:

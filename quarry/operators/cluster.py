@@ -81,8 +81,8 @@ def classify_points(points: DataFrame, dim: int, key: str = "point_id") -> DataF
 
 def _check_size(runs: list[Run], dim: int) -> None:
     for r in runs:
-        if not r.p >= 1:
-            raise ValueError(f"Lp distance needs p >= 1, got {r.p} in run {r.name}")
+        if not (r.p >= 1 and math.isfinite(r.p)):
+            raise ValueError(f"Lp distance needs a finite p >= 1, got {r.p} in run {r.name}")
 
 
 def _kernel_runs(runs: list[Run]) -> list[tuple]:

@@ -1,108 +1,125 @@
-"""Gramian, eigenpairs and thin SVD of a tall vector table.
+"""Gramian, singular values and thin SVD of a tall vector table.
 
 X has one row per point and ``dim`` columns.  Everything that grows with the
-number of rows runs on Spark: each task folds its Arrow batches into a
-``dim x dim`` partial Gramian (plus optional target-weighted row sums), the
-partials are summed by entry, and only the ``dim x dim`` result reaches the
-driver, where NumPy solves the small symmetric eigenproblem.  The left
-singular vectors ``U = X V / sigma`` are never collected: they are a
+number of rows runs on Spark.  For the singular values each task factors its
+rows as ``Q R`` and keeps only the ``dim x dim`` triangle R; triangles are
+stacked and factored again until one is left, which has the singular values and
+right singular vectors of X.  Unlike the eigenvalues of ``X^T X``, it keeps
+small singular values apart from rounding noise, since nothing is squared.  The
+left singular vectors ``U = X V / sigma`` are never collected: they are a
 projection of each row, computed where the row lives.
 
 The data is not centered.  Each right singular vector is signed so that its
 first entry above 1e-9 in absolute value is positive, and components are
-numbered from 1 in order of decreasing eigenvalue.
+numbered from 1 in order of decreasing singular value.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SIGN_EPS = 1e-9
 RANK_EPS = 1e-9
+# So many groups of tasks merge their triangles before the driver merges one for each group.
+MERGERS = 32
 
 
-def gramian_entries(points: DataFrame, dim: int, targets: dict | None = None) -> DataFrame:
-    """Uncentered Gramian as ``(i int, j int, value double)`` rows.
-
-    ``targets`` maps a name to a boolean column over ``points``; for each, the
-    job also sums ``y * vec`` over rows where it holds (rows ``i = -1``,
-    ``j`` = position, one ``target`` label per sum).  Without targets the
-    ``target`` column is null.
-    """
-    targets = targets or {}
-    names = list(targets)
-    cols = [F.col("vec")]
-    if names:
-        cols.append(F.col("y").cast("double").alias("y"))
-        cols += [F.coalesce(c, F.lit(False)).alias(f"_t{k}") for k, c in enumerate(targets.values())]
-    schema = T.StructType([
-        T.StructField("target", T.StringType()),
-        T.StructField("i", T.IntegerType()),
-        T.StructField("j", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ])
-
+def gramian_entries(points: DataFrame, dim: int) -> DataFrame:
+    """Uncentered Gramian ``X^T X`` as ``(i int, j int, value double)`` rows."""
     def kernel(batches):
-        import numpy as np
         import pyarrow as pa
 
         g = np.zeros((dim, dim))
-        sums = [np.zeros(dim) for _ in names]
         for batch in batches:
-            vec = batch.column(0)
-            n = len(vec)
-            if n == 0:
-                continue
-            x = vec.flatten().to_numpy(zero_copy_only=False).reshape(n, dim)
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
             g += x.T @ x
-            if names:
-                y = batch.column(1).to_numpy(zero_copy_only=False).astype("float64")
-                for k in range(len(names)):
-                    mask = batch.column(2 + k).to_numpy(zero_copy_only=False).astype(bool)
-                    sums[k] += x[mask].T @ y[mask]
-        ii, jj = np.meshgrid(np.arange(dim), np.arange(dim), indexing="ij")
-        tgt = [None] * (dim * dim)
-        i_out = ii.ravel().tolist()
-        j_out = jj.ravel().tolist()
-        v_out = g.ravel().tolist()
-        for k, name in enumerate(names):
-            tgt += [name] * dim
-            i_out += [-1] * dim
-            j_out += list(range(dim))
-            v_out += sums[k].tolist()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(tgt, pa.string()), pa.array(i_out, pa.int32()),
-             pa.array(j_out, pa.int32()), pa.array(v_out, pa.float64())],
-            names=["target", "i", "j", "value"],
-        )
-
-    partial = points.select(*cols).mapInArrow(kernel, schema)
-    return partial.groupBy("target", "i", "j").agg(F.sum("value").alias("value"))
+        i, j = np.indices(g.shape, dtype="int32")
+        yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(g.ravel())], names=["i", "j", "value"])
+
+    partial = points.select("vec").mapInArrow(kernel, "i int, j int, value double")
+    return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
+
+
+@dataclass
+class Triangle:
+    """The R of ``X = Q R`` for some rows, and their number.  With a target, its column is the last."""
+
+    rows: int
+    r: np.ndarray
+
+
+def stack(parts: Iterable[Triangle], width: int) -> Triangle:
+    """The triangle of all rows that the given ones stand for."""
+    parts = list(parts)
+    r = np.linalg.qr(np.vstack([p.r for p in parts] or [np.zeros((0, width))]), mode="r")
+    return Triangle(sum(p.rows for p in parts), np.vstack([r, np.zeros((width - len(r), width))]))
+
+
+def triangles(points: DataFrame, dim: int, group: Column | None = None, target: str | None = None) -> dict[str | None, Triangle]:
+    """One triangle for each value of ``group`` (few values; one of null for all rows without it).
+
+    ``target`` names a number column that becomes column ``dim`` of X.
+    """
+    width = dim + (target is not None)
+    columns = [F.col("vec"), (F.lit(None) if group is None else group).cast("string").alias("name")]
+    schema = "name string, part int, n long, r array<double>"
+
+    def rows_of(found: dict[str | None, Triangle], part: int):
+        import pyarrow as pa
+
+        return pa.Table.from_pylist(
+            [{"name": k, "part": part, "n": t.rows, "r": t.r.ravel().tolist()} for k, t in found.items()],
+            pa.schema([("name", pa.string()), ("part", pa.int32()), ("n", pa.int64()), ("r", pa.list_(pa.float64()))]))
+
+    def factor(batches):
+        from pyspark import TaskContext
+
+        found: dict[str | None, Triangle] = defaultdict(lambda: stack([], width))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            if target is not None:
+                x = np.column_stack([x, batch.column(2).to_numpy(zero_copy_only=False)])
+            names = np.array(batch.column(1).to_pylist(), dtype=object)
+            for name in set(names):
+                mine = x[names == name]
+                found[name] = stack([found[name], Triangle(len(mine), mine)], width)
+        yield from rows_of(found, TaskContext.get().partitionId() % MERGERS).to_batches()
+
+    def read(rows) -> list[Triangle]:
+        return [Triangle(n, np.array(r).reshape(width, width)) for n, r in rows]
+
+    def merge(table):
+        rows = zip(table["n"].to_pylist(), table["r"].to_pylist())
+        return rows_of({table["name"][0].as_py(): stack(read(rows), width)}, table["part"][0].as_py())
+
+    if target is not None:
+        columns.append(F.col(target).cast("double").alias("target"))
+    merged = points.select(*columns).mapInArrow(factor, schema).groupBy("name", "part").applyInArrow(merge, schema).collect()
+    return {name: stack(read((r["n"], r["r"]) for r in merged if r["name"] == name), width) for name in {r["name"] for r in merged}}
 
 
 @dataclass
 class Spectrum:
-    """Eigenpairs of a Gramian, largest first, and optional target sums."""
+    """Singular values, largest first, and right singular vectors."""
 
-    eigenvalues: np.ndarray      # (dim,)
+    singular_values: np.ndarray  # (dim,)
     vectors: np.ndarray          # (dim, dim), column c is v_{c+1}
-    target_sums: dict            # name -> (dim,) sum of y * x
-    trace: float
 
     @property
-    def singular_values(self) -> np.ndarray:
-        return np.sqrt(np.clip(self.eigenvalues, 0.0, None))
+    def eigenvalues(self) -> np.ndarray:
+        """Eigenvalues of the Gramian."""
+        return self.singular_values ** 2
 
     def kept(self) -> list[int]:
         """0-based components whose singular value exceeds 1e-9 of the largest."""
         s = self.singular_values
-        if len(s) == 0 or s[0] <= 0:
-            return []
         return [c for c in range(len(s)) if s[c] > RANK_EPS * s[0]]
 
 
@@ -116,19 +133,34 @@ def sign_fixed(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def spectrum(points: DataFrame, dim: int, targets: dict | None = None) -> Spectrum:
-    """Collect the ``dim x dim`` Gramian (and target sums) and solve it."""
-    g = np.zeros((dim, dim))
-    sums = {name: np.zeros(dim) for name in (targets or {})}
-    for row in gramian_entries(points, dim, targets).collect():
-        if row["i"] >= 0:
-            g[row["i"], row["j"]] = row["value"]
-        else:
-            sums[row["target"]][row["j"]] = row["value"]
-    g = (g + g.T) / 2.0
-    w, v = np.linalg.eigh(g)
-    order = np.argsort(-w, kind="stable")
-    return Spectrum(w[order], sign_fixed(v[:, order]), sums, float(np.trace(g)))
+def spectrum_of(parts: Iterable[Triangle], dim: int) -> Spectrum:
+    """Spectrum of all rows behind ``parts``, without their target column."""
+    whole = stack([Triangle(p.rows, p.r[:, :dim]) for p in parts], dim)
+    _, s, vt = np.linalg.svd(whole.r)
+    return Spectrum(s, sign_fixed(vt.T))
+
+
+def spectrum(points: DataFrame, dim: int) -> Spectrum:
+    return spectrum_of(triangles(points, dim).values(), dim)
+
+
+def target_sums(part: Triangle, spec: Spectrum) -> np.ndarray:
+    """``sum u * y`` over the rows of ``part`` for each kept component; the target is its last column."""
+    kept = spec.kept()
+    return part.r[:, -1] @ (part.r[:, :-1] @ spec.vectors[:, kept]) / spec.singular_values[kept]
+
+
+def fit_target(part: Triangle, basis: np.ndarray) -> np.ndarray:
+    """Weights of the vector's coordinates for the best linear fit of the target from ``vec @ basis``.
+
+    Least squares without intercept; among equals, the smallest coefficients.
+    """
+    return basis @ np.linalg.lstsq(part.r[:, :-1] @ basis, part.r[:, -1], rcond=None)[0]
+
+
+def fit_error(part: Triangle, weights: np.ndarray) -> float | None:
+    """Root of the mean squared error of ``vec @ weights`` over the rows of ``part``; None without rows."""
+    return float(np.linalg.norm(part.r @ np.append(weights, -1.0)) / np.sqrt(part.rows)) if part.rows else None
 
 
 def project(points: DataFrame, basis: np.ndarray, keep: list[str],

@@ -1,8 +1,8 @@
 """Jobs over the feature table (``feature_points``) and its seed centroids.
 
-Clustering jobs run seeded k-means passes; decomposition jobs take the
-uncentered Gramian of the usable points and derive the spectrum, left
-singular vectors, target projections and low-rank residuals from it.
+Clustering jobs run seeded k-means passes; decomposition jobs factor the
+uncentered matrix of the usable points and derive its spectrum, left singular
+vectors, target projections, predictions and low-rank residuals.
 """
 
 from __future__ import annotations
@@ -261,7 +261,7 @@ WHERE vec IS NOT NULL AND len(vec) = 20 AND list_count(vec) = 20
 
 def gramian_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Uncentered 20 x 20 Gramian of the usable points; written as a table."""
-    g = decompose.gramian_entries(points(spark, folder), DIM).select("i", "j", "value")
+    g = decompose.gramian_entries(points(spark, folder), DIM)
     return write_table(g, f"{job_dir(spark, 'gramian_entries', folder)}/entries")
 
 
@@ -293,34 +293,45 @@ def svd_left_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(u, f"{job_dir(spark, 'svd_left_vectors', folder)}/u")
 
 
-def _sample_set(name: str):
-    return F.upper(F.trim(F.col("sample_set"))) == name
-
-
-def _target_spectrum(spark: SparkSession, folder: str) -> decompose.Spectrum:
+def target_triangles(spark: SparkSession, folder: str) -> dict[str | None, decompose.Triangle]:
+    """The usable points with a target, factored by sample set; ``A`` and ``B`` are always there."""
     rows = points(spark, folder).where(F.col("y").isNotNull())
-    return decompose.spectrum(rows, DIM, {"A": _sample_set("A"), "B": _sample_set("B")})
+    found = decompose.triangles(rows, DIM, F.upper(F.trim(F.col("sample_set"))), "y")
+    return {name: decompose.stack([], DIM + 1) for name in "AB"} | found
 
 
-def _projections(spec: decompose.Spectrum) -> list[tuple[int, float, float]]:
-    """``z_S[c] = v_c . (X_S^T y_S) / sigma_c`` for kept components."""
-    out = []
-    for c in spec.kept():
-        v, s = spec.vectors[:, c], spec.singular_values[c]
-        out.append((c + 1, float(v @ spec.target_sums["A"] / s), float(v @ spec.target_sums["B"] / s)))
-    return out
+def _projections(spark: SparkSession, folder: str) -> list[tuple[int, float, float]]:
+    """``(component, z_a, z_b)`` for kept components."""
+    sets = target_triangles(spark, folder)
+    spec = decompose.spectrum_of(sets.values(), DIM)
+    sums = [decompose.target_sums(sets[name], spec).tolist() for name in "AB"]
+    return [(c + 1, a, b) for c, a, b in zip(spec.kept(), *sums)]
 
 
 def target_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Target projected on each left singular vector over sample sets A and B."""
-    return spark.createDataFrame(_projections(_target_spectrum(spark, folder)),
-                                 "component int, z_a double, z_b double")
+    return spark.createDataFrame(_projections(spark, folder), "component int, z_a double, z_b double")
+
+
+def predict_target_by_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of predicting the target from the k leading singular directions, for every k.
+
+    The prediction is fitted on sample set B and tested on set A.  One pass
+    over the points serves all k.
+    """
+    sets = target_triangles(spark, folder)
+    spec = decompose.spectrum_of(sets.values(), DIM)
+    rows = []
+    for k in range(1, len(spec.kept()) + 1):
+        weights = decompose.fit_target(sets["B"], spec.vectors[:, :k])
+        rows.append((k, decompose.fit_error(sets["B"], weights), decompose.fit_error(sets["A"], weights)))
+    return spark.createDataFrame(rows, "k int, rmse_b double, rmse_a double")
 
 
 def rank_sweep_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """``r(k) = -sum_{c <= k} z_a[c] z_b[c]`` for every rank k; written as a table."""
     rows, acc = [], 0.0
-    for k, (_, za, zb) in enumerate(_projections(_target_spectrum(spark, folder)), start=1):
+    for k, (_, za, zb) in enumerate(_projections(spark, folder), start=1):
         acc += za * zb
         rows.append((k, -acc))
     df = spark.createDataFrame(rows, "k int, r double")
@@ -330,8 +341,7 @@ def rank_sweep_residuals(spark: SparkSession, folder: str) -> DataFrame:
 def low_rank_residual(spark: SparkSession, folder: str) -> DataFrame:
     """Squared error of the rank-k reconstruction for k = 0..20, and its share."""
     spec = decompose.spectrum(points(spark, folder), DIM)
-    lam = np.clip(spec.eigenvalues, 0.0, None)
-    tail = np.concatenate([np.cumsum(lam[::-1])[::-1], [0.0]])
-    total = spec.trace
+    tail = np.concatenate([np.cumsum(spec.eigenvalues[::-1])[::-1], [0.0]])
+    total = tail[0]
     rows = [(k, float(tail[k]), float(tail[k] / total) if total > 0 else 0.0) for k in range(DIM + 1)]
     return spark.createDataFrame(rows, "k int, residual double, share double")

@@ -153,6 +153,49 @@ def test_projections_sweep_and_residual(spark, sf, matrix):
     assert (np.diff(res.residual.values) <= 1e-9).all()
 
 
+def predictions_by_rank(x, y, sets):
+    """Errors over B and A for every rank, by plain least squares."""
+    _, s, vt = np.linalg.svd(x, full_matrices=False)
+    found = []
+    for k in range(1, int((s > 1e-9 * s[0]).sum()) + 1):
+        z = x @ vt[:k].T
+        w = np.linalg.lstsq(z[sets == "B"], y[sets == "B"], rcond=None)[0]
+        found.append((k, *(np.sqrt(np.mean((y - z @ w)[sets == name] ** 2)) for name in "BA")))
+    return np.array(found)
+
+
+def test_predictions_by_rank_match_numpy(spark, sf, matrix):
+    fp, x, _ = matrix
+    keep = fp.y.notna().to_numpy()
+    sets = fp.sample_set[keep].str.strip().str.upper().to_numpy()
+    got = P.predict_target_by_rank(spark, sf).toPandas().sort_values("k").to_numpy(dtype=float)
+    np.testing.assert_allclose(got, predictions_by_rank(x[keep], fp.y.to_numpy()[keep], sets), rtol=1e-7)
+    assert (np.diff(got[:, 1]) <= 1e-12).all()
+
+
+def test_columns_that_depend_on_others_add_no_component(spark, tmp_path):
+    rng = np.random.default_rng(17)
+    x = rng.random((400, 17)) @ rng.random((17, 20))
+    y, sets = x[:, 0] - x[:, 5] + rng.random(400), np.where(np.arange(400) % 5, "B", "A")
+    rows = pd.DataFrame({"point_id": range(400), "vec": x.tolist(), "y": y, "sample_set": sets, "loaded_at": pd.Timestamp("2026-01-01")})
+    rows.to_parquet(tmp_path / "feature_points.parquet")
+    folder = str(tmp_path)
+    u = P.svd_left_vectors(spark, folder).toPandas().pivot(index="point_id", columns="component", values="u").to_numpy()
+    assert u.shape == (400, 17)
+    np.testing.assert_allclose(u.T @ u, np.eye(17), atol=1e-9)
+    assert P.target_projection(spark, folder).count() == P.rank_sweep_residuals(spark, folder).count() == 17
+    got = P.predict_target_by_rank(spark, folder).toPandas().sort_values("k").to_numpy(dtype=float)
+    np.testing.assert_allclose(got, predictions_by_rank(x, y, sets), rtol=1e-7)
+
+
+def test_predictions_without_a_sample_set(spark, tmp_path):
+    rows = pd.DataFrame({"point_id": [1, 2], "vec": [[1.0] + [0.0] * 19, [0.0, 2.0] + [0.0] * 18], "y": [3.0, 4.0],
+                         "sample_set": "A", "loaded_at": pd.Timestamp("2026-01-01")})
+    rows.to_parquet(tmp_path / "feature_points.parquet")
+    got = P.predict_target_by_rank(spark, str(tmp_path)).orderBy("k").collect()
+    assert [(r.k, r.rmse_b, r.rmse_a) for r in got] == [(k, None, pytest.approx(12.5 ** 0.5)) for k in (1, 2)]
+
+
 def test_svd_projection_kmeans_matches_brute_force(spark, sf, matrix):
     _, x, seeds = matrix
     w, v = np.linalg.eigh(x.T @ x)

@@ -72,16 +72,15 @@ def test_kmeans_with_a_repeated_seed(spark, p, first, later):
 def test_decomposition_of_a_four_by_two_matrix(spark):
     rows = [(1, [1.0, 2.0], 1.0, "A"), (2, [2.0, 1.0], 2.0, "B"), (3, [3.0, 4.0], 3.0, "B"), (4, [4.0, 3.0], 4.0, "B")]
     pts = spark.createDataFrame(rows, "point_id long, vec array<double>, y double, sample_set string")
-    spec = decompose.spectrum(pts, 2, {"A": F.col("sample_set") == "A", "B": F.col("sample_set") == "B"})
+    sets = decompose.triangles(pts, 2, F.col("sample_set"), "y")
+    spec = decompose.spectrum_of(sets.values(), 2)
     assert spec.eigenvalues == pytest.approx([58.0, 2.0])
     assert spec.singular_values == pytest.approx([7.615773106, 1.414213562])
     np.testing.assert_allclose(np.abs(spec.vectors), np.full((2, 2), 1 / math.sqrt(2)), atol=1e-12)
     u = {(r.point_id, r.component): r.u for r in decompose.left_vectors(pts, spec).collect()}
     col1 = np.array([u[(i, 1)] for i in range(1, 5)])
     np.testing.assert_allclose(np.abs(col1), np.array([3, 3, 7, 7]) / math.sqrt(116), atol=1e-9)
-    z = [(v @ spec.target_sums["A"] / s, v @ spec.target_sums["B"] / s)
-         for v, s in zip(spec.vectors.T, spec.singular_values)]
-    r = np.cumsum([-a * b for a, b in z])
+    r = np.cumsum(-decompose.target_sums(sets["A"], spec) * decompose.target_sums(sets["B"], spec))
     assert r == pytest.approx([-1.422413793, -0.672413793], abs=1e-8)
 
 
@@ -121,7 +120,8 @@ def test_one_sgd_epoch_from_given_factors(spark):
     assert mf.squared_error(held_out, factors).first()["sse"] == pytest.approx(3.275577550, abs=1e-8)
 
 
-def test_norm_below_one_is_rejected(spark):
+@pytest.mark.parametrize("norm", [0.5, math.inf, math.nan])
+def test_norms_without_a_distance_are_rejected(spark, norm):
     pts = spark.createDataFrame([(0, [0.0, 1.0])], "point_id long, vec array<double>")
     with pytest.raises(ValueError):
-        cluster.kmeans(pts, [Run("bad", 0.5, {0: [0.0, 0.0]})], 2, 1)
+        cluster.kmeans(pts, [Run("bad", norm, {0: [0.0, 0.0]})], 2, 1)

@@ -8,6 +8,8 @@ folder in the shared checkpoint root.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -353,6 +355,100 @@ def node_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(report, f"{out}/report")
 
 
+def pagerank_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed score change of every pass, for the source-set and the fixed-set PageRank."""
+    sources = graph.link_edges(tables.links(spark, folder))
+    nodes, known = fixed_set_inputs(spark, folder)
+    found = []
+    for form, edges, first, run in (
+        ("sources", sources, sources.select(F.col("src").alias("node_id")).distinct(), linkrank.pagerank_sources),
+        ("fixed", known, nodes.distinct(), lambda e, *rest: linkrank.pagerank_fixed(e, nodes, *rest)),
+    ):
+        ident = fingerprint(input_identity(edges), form, BETA, PASSES)
+        store = PassStore(spark, work_dir(spark, "state", "pagerank_trace", ident), keep=PASSES)
+        run(edges, BETA, PASSES, store)
+        start = first.select("node_id", F.lit(1.0 / max(first.count(), 1)).alias("score"))
+        passes = [store.load(t, "scores").select("node_id", "score") for t in store.passes()]
+        found.append(linkrank.score_changes([start, *passes]).select(F.lit(form).alias("form"), "iteration", "change"))
+    return found[0].unionByName(found[1])
+
+
+PAGERANK_CONVERGENCE_TRACE_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT node_id FROM web_nodes),
+e AS (SELECT DISTINCT 'sources' AS form, src, dst FROM links WHERE dst IS NOT NULL
+      UNION ALL SELECT DISTINCT 'fixed', src, dst FROM links
+      WHERE src IN (SELECT node_id FROM nodes) AND dst IN (SELECT node_id FROM nodes)),
+d AS (SELECT form, src, count(*) AS deg FROM e GROUP BY form, src),
+first AS (SELECT form, src AS node_id FROM d WHERE form = 'sources' UNION ALL SELECT 'fixed', node_id FROM nodes),
+n AS (SELECT form, count(*)::DOUBLE AS n FROM first GROUP BY form),
+r(it, form, node_id, score) AS (
+  SELECT 0, form, node_id, 1.0 / n FROM first JOIN n USING (form)
+  UNION ALL
+  SELECT r.it + 1, e.form, e.dst, 0.8 * sum(r.score / d.deg) + 0.2 / any_value(n.n)
+  FROM r JOIN e ON r.form = e.form AND r.node_id = e.src JOIN d ON d.form = e.form AND d.src = e.src JOIN n ON n.form = e.form
+  WHERE r.it < 40 GROUP BY r.it, e.form, e.dst)
+SELECT form, iteration, sum(abs(s)) AS change FROM (
+  SELECT form, iteration, node_id, sum(s) AS s FROM (
+    SELECT form, it AS iteration, node_id, score AS s FROM r UNION ALL SELECT form, it + 1, node_id, -score FROM r)
+  GROUP BY form, iteration, node_id)
+WHERE iteration BETWEEN 1 AND 40 GROUP BY form, iteration
+"""
+
+
+def pagerank_movers_since(spark: SparkSession, folder: str, since: datetime = datetime(2026, 4, 1)) -> DataFrame:
+    """Five known pages whose PageRank rose most, and five whose fell most, through links first crawled since a UTC time."""
+    nodes = tables.web_nodes(spark, folder).select("node_id")
+    log = tables.links(spark, folder).where(F.col("dst").isNotNull())
+    older = F.coalesce(F.max(F.col("crawled_at") < F.lit(since).cast("timestamp_ntz")), F.lit(False))
+    ends = nodes.distinct()
+    edges = log.groupBy("src", "dst").agg(older.alias("older")).join(
+        ends.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
+        ends.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("all"), F.count_if("older").alias("old"))
+    weighted = edges.join(degrees, "src").select(
+        "src", "dst", (1 / F.col("all")).alias("w"), F.when(F.col("older"), 1 / F.col("old")).alias("w_older"))
+    n = max(ends.count(), 1)
+    forms = {"score_before": linkrank.uniform("w_older", n, BETA), "score_after": linkrank.uniform("w", n, BETA)}
+    store = _store(spark, "pagerank_movers", input_identity(weighted), BETA, PASSES)
+    gains = linkrank.pagerank_forms(weighted, nodes, forms, BETA, PASSES, store).withColumn(
+        "gain", F.col("score_after") - F.col("score_before"))
+    found = extremes(gains, 5, score_col="gain").join(gains.drop("gain"), "node_id")
+    return found.select(F.when(F.col("side") == "top", "up").otherwise("down").alias("side"),
+                        "position", "node_id", "score_before", "score_after", "gain")
+
+
+def rank_from_trusted_pages(spark: SparkSession, folder: str, trusted: list[int] | None = None) -> DataFrame:
+    """PageRank of every known page beside one that starts only from trusted pages.
+
+    A page with a low ``ratio`` of the two ranks high without their support.
+    ``trusted`` is a list of page ids; by default, the ten best hubs.
+    """
+    nodes, edges = fixed_set_inputs(spark, folder)
+    if trusted is None:
+        best = hits_scores(spark, folder).orderBy(F.col("hub").desc(), "node_id").limit(10)
+        trusted = [r["node_id"] for r in best.collect()]
+    n, share, is_trusted = max(nodes.distinct().count(), 1), 1.0 / max(len(trusted), 1), F.col("node_id").isin(trusted)
+    forms = {"score": linkrank.uniform("w", n, BETA),
+             "trust": linkrank.Form("w", F.when(is_trusted, share).otherwise(0.0), F.when(is_trusted, (1 - BETA) * share).otherwise(0.0))}
+    store = _store(spark, "pagerank_trusted", input_identity(edges), sorted(trusted), BETA, PASSES)
+    scores = linkrank.pagerank_forms(linkrank.weighted(edges), nodes, forms, BETA, PASSES, store)
+    return scores.select("node_id", "score", "trust", F.when(F.col("score") > 0, F.col("trust") / F.col("score")).alias("ratio"))
+
+
+def pages_to_crawl_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked pages never crawled so far, ordered by the PageRank they already gather; written as a table."""
+    log = tables.links(spark, folder)
+    edges = graph.link_edges(log)
+    waiting = edges.groupBy(F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("linking_pages"))
+    for crawled in (tables.web_nodes(spark, folder).select("node_id"), log.select(F.col("src").alias("node_id"))):
+        waiting = waiting.join(crawled.distinct(), "node_id", "left_anti")
+    scored = waiting.join(source_pagerank_scores(spark, folder), "node_id", "left")
+    # Equal scores may differ in their last digits, which depend on the order of summing.
+    queue = global_rank(scored, [F.round("score", 15).desc_nulls_last(), F.col("node_id").asc()], "position")
+    return write_table(queue.select("node_id", "position", "score", "linking_pages"),
+                       f"{job_dir(spark, 'pages_to_crawl_next', folder)}/queue")
+
+
 def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total fixed-set PageRank per web host, with the best page of each."""
     scores = fixed_pagerank_scores(spark, folder)

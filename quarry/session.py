@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,16 +130,21 @@ def persist_partitioned(df: DataFrame) -> DataFrame:
     """
     from pyspark import StorageLevel
 
-    spark = df.sparkSession
-    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false"):
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         cached.count()
+    return cached
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold one session setting at ``value`` for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
-    return cached

@@ -24,7 +24,7 @@ from quarry.operators.state import PassStore
 from quarry.session import fingerprint, input_identity, work_dir
 from quarry.sources import tables
 from quarry.sources.lines import (
-    parse_edges, parse_names, parse_ratings, parse_vectors, under, write_parsed,
+    parse_edges, parse_names, parse_ratings, parse_vectors, read_text_lines, under, write_parsed,
 )
 from quarry.sources.sinks import write_lines, write_table, write_tsv
 
@@ -153,6 +153,32 @@ def kmeans_l1_from_text_files(spark: SparkSession, folder: str, points_prefix: s
     return spark.createDataFrame([(int(t["iteration"]), float(t["cost"])) for t in trace], "iteration int, cost double")
 
 
+def kmeans_from_files(spark: SparkSession, points_path: str, seed_paths: dict[str, str], norm: float = 2,
+                      iterations: int = 20) -> DataFrame:
+    """Text files of points, and one of seeds for each run -> k-means -> cost per pass of every run.
+
+    ``seed_paths`` maps a run's name to its seed file; the runs share each pass
+    over the points.  Only a newline ends a line.  Lines without exactly 20
+    numbers are written to a quarantine with file, line number and reason.
+    """
+    out = job_dir(spark, "kmeans_from_files", points_path, sorted(seed_paths.items()))
+
+    def vectors(path: str, name: str) -> DataFrame:
+        lines = read_text_lines(spark, path, line_end="\n")
+        return write_parsed(parse_vectors(lines, DIM), f"{out}/{name}", f"{out}/{name}-quarantine")
+
+    points = vectors(points_path, "points")
+    runs = []
+    for name, path in seed_paths.items():
+        seeds = vectors(path, f"seeds-{name}").orderBy("file_name", "line_no").collect()
+        if not seeds:
+            raise ValueError(f"no seed line of {path} parses")
+        runs.append(Run(name, norm, {i: list(r["vec"]) for i, r in enumerate(seeds)}))
+    _, trace, _ = cluster.kmeans(points, runs, DIM, iterations)
+    return spark.createDataFrame([(t["run"], t["iteration"], float(t["cost"])) for t in trace],
+                                 "seeds string, iteration int, cost double")
+
+
 def factorize_from_text_ratings(spark: SparkSession, folder: str, prefix: str = "ratings/",
                                 k: int = 20, epochs: int = 40, lam: float = 0.1, eta: float = 0.03,
                                 seed: int = 7, blocks: int = mf.BLOCKS) -> DataFrame:

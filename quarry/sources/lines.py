@@ -26,17 +26,17 @@ class Parsed:
     rejected: DataFrame  # file_name, line_no, line, reason
 
 
-def read_text_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, root: str | None = None, line_end: str | None = None) -> DataFrame:
     """Read text files into ``(file_name, line_no, line)`` with 0-based line numbers.
 
     Files are split across tasks.  Within a split Spark keeps line order, so a
     line's number is its position in the split plus the lines of the earlier
     splits of the same file; the per-split line counts (one small row per
     split) give those offsets.  ``file_name`` is relative to ``root`` when
-    given.  Lines end at ``\\n``, ``\\r`` or ``\\r\\n`` (Spark's text reader), so a
-    carriage return never remains at the end of a line read from a file.
+    given.  Lines end at ``line_end``; by default at ``\\n``, ``\\r`` or ``\\r\\n``
+    (Spark's text reader), so that no carriage return remains at a line's end.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
@@ -48,7 +48,7 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     offsets = w.withColumn(
         "offset", F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     ).select("path", "block", "first_mid", F.coalesce("offset", F.lit(0)).alias("offset"))
-    numbered = raw.join(F.broadcast(offsets), ["path", "block"]).select(
+    numbered = raw.join(offsets, ["path", "block"]).select(
         "path", (F.col("offset") + F.col("mid") - F.col("first_mid")).alias("line_no"), "line"
     )
     name = F.col("path")

@@ -159,3 +159,31 @@ def test_text_lines_end_at_any_line_break(spark, tmp_path):
     got = T.read_text_lines(spark, str(tmp_path / "mixed.txt"), root=str(tmp_path)).toPandas()
     assert list(zip(got.file_name, got.line_no, got.line)) == [
         ("mixed.txt", 0, "a\t1"), ("mixed.txt", 1, "b\t2"), ("mixed.txt", 2, "c\t3")]
+
+
+def test_kmeans_from_files_in_several_splits(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    x = rng.random((900, 20)).round(3)
+    lines = [" ".join(map(str, row)) for row in x]
+    (tmp_path / "points").mkdir()
+    # Made-up defects; a lone carriage return is no line break.
+    (tmp_path / "points" / "one.txt").write_bytes("\n".join([*lines[:600], "1 2 3", lines[0] + "\r" + lines[1], ""]).encode())
+    (tmp_path / "points" / "two.txt").write_bytes("\r\n".join([*lines[600:], ""]).encode())
+    (tmp_path / "a").write_text("\n".join(["nan", lines[3], lines[3], lines[7].replace(" ", "\t")]))
+    (tmp_path / "b").write_text("\n".join(lines[10:14]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = L.kmeans_from_files(spark, str(tmp_path / "points"), {s: str(tmp_path / s) for s in "ab"}, 1.5, 4).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    wanted = []
+    for name, c in (("a", x[[3, 3, 7]]), ("b", x[10:14])):
+        for t in range(1, 5):
+            d = (np.abs(x[:, None] - c) ** 1.5).sum(-1) ** (1 / 1.5)
+            wanted.append((name, t, pytest.approx(d.min(1).sum())))
+            c = np.array([x[d.argmin(1) == j].mean(0) for j in range(len(c)) if (d.argmin(1) == j).any()])
+    assert sorted(map(tuple, got)) == wanted
+    (tmp_path / "none").write_text("nan\n")
+    with pytest.raises(ValueError, match="no seed line"):
+        L.kmeans_from_files(spark, str(tmp_path / "points"), {"x": str(tmp_path / "none")})

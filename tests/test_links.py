@@ -266,3 +266,71 @@ def test_submatrix_and_result_export(spark, tmp_path):
     write_result(entries.where("i = 0"), str(tmp_path / "lines"), "%d -> %d: %.1f", ["i", "j", "value"], ["j"])
     lines = [r.value for r in spark.read.text(str(tmp_path / "lines")).collect()]
     assert lines == [f"0 -> {j}: {float(j):.1f}" for j in range(5)]
+
+
+@pytest.fixture(scope="module")
+def small_crawl(spark, tmp_path_factory):
+    """A made-up crawl of 30 pages, some never crawled, with links of two months."""
+    rng = np.random.default_rng(12)
+    folder = tmp_path_factory.mktemp("crawl")
+    log = pd.DataFrame({"src": rng.integers(0, 25, 200), "dst": pd.array(rng.integers(0, 34, 200), "Int64"),
+                        "crawled_at": pd.to_datetime(rng.choice(["2026-03-31 23:59", "2026-04-01 00:00", "2026-05-01 00:00"], 200))})
+    log.loc[:3, "dst"], log.loc[4:9, "crawled_at"] = None, None
+    log.astype({"crawled_at": "datetime64[us]"}).to_parquet(folder / "links.parquet")
+    pd.DataFrame({"node_id": range(30), "url": None, "first_seen": pd.Timestamp("2026-01-01")}).astype(
+        {"url": "string"}).to_parquet(folder / "web_nodes.parquet")
+    return str(folder), log
+
+
+def plain_pagerank(edges: set, start: np.ndarray, added: np.ndarray) -> np.ndarray:
+    score, n = start, len(start)
+    degree = np.bincount([u for u, _ in edges], minlength=n)
+    for _ in range(40):
+        new = np.zeros(n)
+        for v in {v for _, v in edges}:
+            new[v] = 0.8 * sum(score[u] / degree[u] for u, w in edges if w == v) + added[v]
+        score = new
+    return score
+
+
+def known_links(log: pd.DataFrame) -> set:
+    return {(int(u), int(v)) for u, v in zip(log.src, log.dst) if not pd.isna(v) and v < 30}
+
+
+def test_movers_since_a_day(spark, small_crawl):
+    folder, log = small_crawl
+    even = np.full(30, 1 / 30)
+    after = plain_pagerank(known_links(log), even, even * 0.2)
+    before = plain_pagerank(known_links(log[log.crawled_at < "2026-04-01"]), even, even * 0.2)
+    order = sorted(range(30), key=lambda v: (-(after - before)[v], v))
+    found = links.pagerank_movers_since(spark, folder).toPandas().sort_values(["side", "position"], ascending=[False, True])
+    assert list(found.node_id[:5]) == order[:5]
+    assert set(found.node_id[5:]) == set(order[-5:])
+    np.testing.assert_allclose(found.score_after, after[found.node_id], atol=1e-12)
+    np.testing.assert_allclose(found.score_before, before[found.node_id], atol=1e-12)
+
+
+def test_rank_from_trusted_pages(spark, small_crawl):
+    folder, log = small_crawl
+    share = np.isin(np.arange(30), [3, 8]) / 2
+    even = np.full(30, 1 / 30)
+    found = links.rank_from_trusted_pages(spark, folder, [3, 8]).toPandas().sort_values("node_id")
+    np.testing.assert_allclose(found.trust, plain_pagerank(known_links(log), share, share * 0.2), atol=1e-12)
+    np.testing.assert_allclose(found.score, plain_pagerank(known_links(log), even, even * 0.2), atol=1e-12)
+    assert found.ratio.isna().sum() == (found.score == 0).sum()
+
+
+def test_pages_to_crawl_next(spark, small_crawl):
+    folder, log = small_crawl
+    scores = {r.node_id: r.score for r in links.source_pagerank_scores(spark, folder).collect()}
+    waiting = {int(v) for v in log.dst.dropna()} - set(log.src) - set(range(30))
+    order = sorted(waiting, key=lambda v: (-round(scores.get(v, -1), 15), v))
+    found = links.pages_to_crawl_next(spark, folder).orderBy("position").collect()
+    assert [(r.node_id, r.position) for r in found] == [(v, i + 1) for i, v in enumerate(order)] and order
+    assert all(r.linking_pages == log.src[log.dst == r.node_id].nunique() and r.score == scores.get(r.node_id) for r in found)
+
+
+def test_convergence_trace_matches_sql(spark, small_crawl):
+    folder, _ = small_crawl
+    assert_same(links.pagerank_convergence_trace(spark, folder).toPandas(),
+                duck_for(folder).execute(links.PAGERANK_CONVERGENCE_TRACE_SQL).fetchdf())

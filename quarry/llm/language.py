@@ -24,12 +24,17 @@ TRAINING_ROWS = 2_000
 #: The language of texts without a letter.
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 _BYTES = np.full(256, 32, np.uint32)
 _BYTES[97:123] = np.arange(97, 123)
 _BYTES[128:] = np.arange(128, 256)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as a superscript two only count as word characters."""
+    return any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text))
+
+
 def ranked_ngrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Most frequent runs of one to three bytes of a text, and their counts, most frequent first.
 
@@ -88,8 +93,7 @@ def detect_language(profiles: dict[str, np.ndarray], text: Column) -> Column:
         ranks[np.searchsorted(known, profile), i] = np.arange(len(profile))
 
     def judge(data: np.ndarray) -> tuple[str, float]:
-        text = data.tobytes()
-        if not langs or not _LETTER.search(text.decode()):
+        if not langs or not has_letter(data.tobytes().decode()):
             return UNKNOWN, 0.0
         ngrams, _ = ranked_ngrams(data)
         at = np.searchsorted(known, ngrams)

@@ -218,7 +218,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn lexicon and weights from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most about ``TRAINING_ROWS`` labelled texts of each class are read, picked by
-    a hash of their id.  Without toxic or without clean texts nothing tells them apart, and every text scores 0.
+    a hash of their id.  If no word tells toxic from clean texts, as without texts of one kind, every text scores 0.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -228,13 +228,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     sample = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * wanted))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     toxic, clean = (min(TRAINING_ROWS, counts.get(k, 0)) for k in (1, 0))
-    automaton = build_automaton(_lexicon(texts, toxic, clean) if toxic and clean else [])
+    terms = _lexicon(texts, toxic, clean) if toxic and clean else []
+    automaton = build_automaton(terms)
+    if not terms:
+        return Model(automaton, -math.inf, (-math.inf,) * len(SORTS))
     hits = texts.select("toxic", count_hits(automaton, F.col("text")).alias("hits"))
     seen = hits.groupBy("toxic", F.transform("hits", lambda n: n > 0).alias("sorts")).count().collect()
 
-    if {r["toxic"] for r in seen} != {0, 1}:
-        return Model(automaton, -math.inf, (-math.inf,) * len(SORTS))
-
     # The sample holds other shares of the classes than all labels do.
     scale = {k: counts.get(k, 0) / max(1, min(TRAINING_ROWS, counts.get(k, 0))) for k in (0, 1)}
 
@@ -242,7 +242,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         total = {k: sum(r["count"] for r in rows if r["toxic"] == k) * scale[k] + 0.5 for k in (0, 1)}
         return math.log(total[1] / total[0])
 
-    base = logit([r for r in seen if not any(r["sorts"])])
+    # However common toxic texts are among the labelled ones, nothing speaks against a text without a hit.
+    base = min(logit([r for r in seen if not any(r["sorts"])]), math.log(TOXIC_SCORE / 2))
     found = [[r for r in seen if r["sorts"][i]] for i in range(len(SORTS))]
     plain = [logit(rows) if rows else base for rows in found]
     # A quotation that was hardly seen counts half as much as plain use.

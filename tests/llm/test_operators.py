@@ -218,6 +218,23 @@ def test_mix_comes_as_close_to_a_budget_as_whole_documents_allow(spark):
         assert 0 in {r.doc_id for r in found} and abs(sum(r.n_tokens * r.epochs for r in found) - 900) <= 500
 
 
+def test_leaves_without_weight_leave_their_budget_to_others(spark):
+    leaves = spark.createDataFrame([("x", "p", 1000), ("x", "q", 10), ("y", "p", 1000), ("z", "p", 5000)], "a string, b string, supply long")
+    weights = {("x", "p"): 0.0, ("z",): 0.0}
+    found = {(r.a, r.b): r.tokens for r in mixing.leaf_budgets(leaves, ["a", "b"], weights, F.lit(200.0), 1.0).collect()}
+    assert found == pytest.approx({("x", "q"): 10, ("y", "p"): 190})
+
+
+def test_mix_keeps_columns_of_any_name_and_type(spark):
+    docs = spark.createDataFrame([(i, "own", f"t{i}", "en", None if i % 2 else "web", i, {"k": i}) for i in range(60)],
+                                 "doc_id long, domain string, text string, lang string, source string, n_tokens long, place map<string,int>")
+    found = mixing.mix_documents(spark, docs, "").collect()
+    assert found[0].asDict().keys() == {*docs.columns, "domain_", "n_tokens_", "epochs"}
+    assert 25 <= sum(r.epochs for r in found) <= 35
+    assert all((r.domain, r.domain_, r.n_tokens, r.n_tokens_, r.place) == ("own", "short", r.doc_id, 1, {"k": r.doc_id}) for r in found)
+    assert mixing.mix_documents(spark, docs.limit(0), "").count() == 0
+
+
 def test_passages_of_a_benchmark(spark):
     rng = random.Random(6)
     vocabulary = ["a", "b", "c", "É", "é", "The"]
@@ -260,7 +277,7 @@ def test_toxicity_and_language_of_held_out_documents(spark, sf):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = texts(spark, [(1, "some words here"), (2, None), (3, "12 -- 3"), (4, "")]).withColumn("lang", F.lit("en"))
+    docs = texts(spark, [(1, "some words here"), (2, None), (3, "12 -- 3½²"), (4, "")]).withColumn("lang", F.lit("en"))
     found = docs.select("doc_id", language.detect_language(language.fit_profiles(docs), F.col("text")).alias("l")).collect()
     assert {r.doc_id: r.l.lang for r in found} == {1: "en", 2: "und", 3: "und", 4: "und"}
 
@@ -272,6 +289,22 @@ def test_no_document_is_toxic_without_labels_of_both_kinds(spark, labels):
     assert docs.where(toxicity.toxicity(model, F.col("text")) < toxicity.TOXIC_SCORE).count() == 3
 
 
+def test_few_balanced_labels_make_no_clean_document_toxic(spark):
+    docs = texts(spark, [(1, "grim words"), (2, "grim talk"), (3, "other words"), (4, "more talk"), (5, None), (6, ""), (7, "new words")])
+    model = toxicity.fit(docs, spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 0)], "doc_id long, toxic int"))
+    assert docs.where(toxicity.toxicity(model, F.col("text")) < toxicity.TOXIC_SCORE).count() == 7
+
+
+def test_texts_without_a_hit_stay_clean_where_most_labels_are_toxic(spark):
+    # Made-up abuse: one word marks some toxic texts, and nothing the others.
+    rng = random.Random(3)
+    rows = [(i, " ".join([*prose(rng, 12), *["grumble"][:i % 4 == 0]])) for i in range(600)]
+    docs = texts(spark, rows)
+    labels = spark.createDataFrame([(i, int(i % 4 < 3)) for i in range(600)], "doc_id long, toxic int")
+    flagged = docs.where(toxicity.toxicity(toxicity.fit(docs, labels), F.col("text")) >= toxicity.TOXIC_SCORE)
+    assert {r.doc_id for r in flagged.collect()} == set(range(0, 600, 4))
+
+
 def test_misspelled_terms():
     # Made-up lexicon.
     automaton = toxicity.build_automaton([("grumble", False), ("snorkel", True)])

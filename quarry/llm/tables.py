@@ -9,18 +9,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, setting
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, free: bool = False) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and return the written table.
 
     What follows reads the files, so it neither repeats the work before nor
-    depends on the executors that did it.
+    depends on the executors that did it.  With ``free``, the shuffle files of
+    that work are deleted as soon as the table is written, not when the
+    driver happens to collect its garbage.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/quarry/llm/{name}-{uuid4().hex}"
-    df.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", str(free).lower()):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 UNSIGNED = r"^[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Most file splits whose line counts are broadcast; at about 200 bytes each, 20 MB.
+BROADCAST_SPLITS = 100_000
+
 
 @dataclass
 class Parsed:
@@ -47,8 +50,10 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None, lin
 
     offsets = w.withColumn(
         "offset", F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("path", "block", "first_mid", F.coalesce("offset", F.lit(0)).alias("offset"))
-    numbered = raw.join(offsets, ["path", "block"]).select(
+    ).select("path", "block", "first_mid", F.coalesce("offset", F.lit(0)).alias("offset")).persist()
+    # Only so few splits travel to every task; then the lines stay where they are, and in order.
+    few = offsets.count() <= BROADCAST_SPLITS
+    numbered = raw.join(F.broadcast(offsets) if few else offsets, ["path", "block"]).select(
         "path", (F.col("offset") + F.col("mid") - F.col("first_mid")).alias("line_no"), "line"
     )
     name = F.col("path")

@@ -121,7 +121,7 @@ def test_hot_source_is_salted_and_results_do_not_change(spark):
     # One made-up source holds most edges, like a portal page.
     rows = [(0, i) for i in range(1, 400)] + [(i, (i * 7) % 400) for i in range(1, 400)]
     edges = _small(spark, rows).distinct()
-    layout = graph.edge_layout(linkrank._weighted(edges), "src", "dst", extra=["w"], partitions=8)
+    layout = graph.edge_layout(linkrank.weighted(edges), "src", "dst", extra=["w"], partitions=8)
     assert 0 in layout.splits and layout.splits[0] > 1
     layout.release()
     salted = {r.node_id: r.score for r in linkrank.pagerank_sources(edges, 0.8, 10).collect()}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, duck_for, write_table
 from quarry.operators import graph, linkrank
@@ -334,3 +337,21 @@ def test_convergence_trace_matches_sql(spark, small_crawl):
     folder, _ = small_crawl
     assert_same(links.pagerank_convergence_trace(spark, folder).toPandas(),
                 duck_for(folder).execute(links.PAGERANK_CONVERGENCE_TRACE_SQL).fetchdf())
+
+
+def test_saved_passes_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        files = disk.getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    before = shuffles()
+    store = PassStore(spark, str(tmp_path))
+    scores = spark.range(1000).groupBy((F.col("id") % 7).alias("node_id")).agg(F.sum("id").alias("score"))
+    store.save(1, {"scores": scores})
+    # Spark deletes them in the background.
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck_for, write_table
-from quarry.operators import graph, linkrank
+from quarry.operators import blocks, graph, linkrank
 from quarry.operators.state import PassStore
 from quarry.plans import links
 
@@ -355,3 +355,24 @@ def test_saved_passes_leave_no_shuffle_files(spark, tmp_path):
     while shuffles() - before and time.time() < until:
         time.sleep(0.1)
     assert not shuffles() - before
+
+
+def test_scores_in_many_blocks_equal_sums_over_edges(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_NODES", 7)
+    monkeypatch.setattr(blocks, "MOST_SUMS", 40)
+    rng = np.random.default_rng(3)
+    pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 50, (400, 2)) if b % 10})
+    weight = {e: None if sum(e) % 7 == 0 else 1 / (1 + e[0]) for e in pairs}
+    edges = spark.createDataFrame([(*e, w) for e, w in weight.items()], "src long, dst long, w double")
+    nodes = blocks.NodeBlocks(spark.range(50).withColumnRenamed("id", "node_id"), {"score": F.when(F.col("node_id") != 3, F.col("node_id") + 1).otherwise(-0.0)})
+    layout = blocks.PackedEdges(edges, nodes, "src", "dst", {"score": "w"})
+    # Few tasks hold edges, as each of them sends a sum for nearly every node.
+    assert layout.edges.rdd.getNumPartitions() == blocks.SENDERS
+    found = nodes.rows(layout.passed(nodes.packed, lambda name, sums: sums), ["score"], all_nodes=False).collect()
+    expected = {}
+    for (a, b), w in weight.items():
+        if a != 3 and w is not None:
+            expected[b] = expected.get(b, 0.0) + w * (a + 1)
+    assert {r.node_id: r.score for r in found} == pytest.approx(expected)
+    layout.release()
+    nodes.release()
